@@ -23,6 +23,8 @@ _WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Reading back, an unquoted empty field becomes the NUL character, which then reads as NULL,
+# while a quoted empty field stays the empty string.
 _READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -30,7 +32,7 @@ _READ_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
