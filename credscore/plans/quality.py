@@ -60,8 +60,9 @@ def duplicate_register_numbers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quarantined_amounts(filings: DataFrame, table: str) -> DataFrame:
-    """(source_table, filing_id, amount_column, value) for amount text that does not read as a number."""
+def unreadable_amounts(filings: DataFrame, table: str) -> DataFrame:
+    """(source_table, filing_id, amount_column, value) for each amount text of each filing row
+    that does not read as a number; works on batch and streaming filings alike."""
     entries = F.array(
         *[
             F.when(is_unreadable_amount(c), F.struct(F.lit(c).alias("amount_column"), F.col(c).alias("value")))
@@ -72,10 +73,14 @@ def quarantined_amounts(filings: DataFrame, table: str) -> DataFrame:
         filings.select(F.lit(table).alias("source_table"), FILING_ID, F.explode(entries).alias("e"))
         .where(F.col("e").isNotNull())
         .select("source_table", FILING_ID, "e.amount_column", "e.value")
-        .distinct()
     )
 
 
+def quarantined_amounts(filings: DataFrame, table: str) -> DataFrame:
+    """Unreadable amounts, once per filing and column (repeated rows of a filing are copies)."""
+    return unreadable_amounts(filings, table).distinct()
+
+
 def amount_quarantine(inputs: Inputs) -> DataFrame:
     return quarantined_amounts(inputs.micro, MICRO_TABLE).unionByName(quarantined_amounts(inputs.other, OTHER_TABLE))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from credscore.session import checkpoint_root
 
@@ -47,11 +48,21 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its scheme names."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath.suffix("/_SUCCESS")) or (fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write left a table at ``path``."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def reset_bucketed(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Overwrite ``path`` with an empty bucketed table of ``schema``."""
+    write_bucketed(spark.createDataFrame([], schema), path, schema.fieldNames()[0])
 
 
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -63,10 +74,13 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str, b
     """
     checkpoint_root(spark)
     staged = updates.withColumn(BUCKET, bucket_of(key, buckets)).checkpoint(eager=True)
+    if not table_exists(spark, path):
+        write_bucketed(staged.drop(BUCKET), path, key, buckets)
+        return
     touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]  # at most `buckets` values
     if not touched:
         return
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    current = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET).isin(touched))
     merged = (
         current.join(staged.select(key), key, "left_anti")
         .unionByName(staged.select(*current.columns))
