@@ -52,6 +52,19 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, table: s
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    Per-row work on filings (reading every amount) is parallel only up to the number of splits; a
+    table stored as a few large row groups would otherwise run on a few cores. Large inputs have
+    many more splits than cores and are left as they are, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def checked(df: DataFrame, table: str) -> DataFrame:
     """Check an already loaded DataFrame against the declared schema of ``table``; keep its columns."""
     schema = SCHEMAS[table]
@@ -72,8 +85,8 @@ class Inputs:
         """Read ``<folder>/<table>.parquet`` for the register and both filing exports."""
         return cls(
             register=read_table(spark, folder, REGISTER_TABLE),
-            micro=read_table(spark, folder, MICRO_TABLE),
-            other=read_table(spark, folder, OTHER_TABLE),
+            micro=spread(read_table(spark, folder, MICRO_TABLE)),
+            other=spread(read_table(spark, folder, OTHER_TABLE)),
         )
 
     def received_before(self, moment: str) -> Inputs:
