@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from credscore.schemas import AMOUNT_TYPE
+from credscore.functions.sqltext import literal, quote
 
 # A readable amount: optional blanks, optional minus, digits, optionally a point and one or two
 # digits, optional blanks. Anything else (thousands separators, brackets, words, empty text) is
@@ -13,19 +13,18 @@ from credscore.schemas import AMOUNT_TYPE
 AMOUNT_PATTERN = r"^\s*(-?[0-9]+(\.[0-9]{1,2})?)\s*$"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def amount_sql(c: str) -> str:
+    """SQL for the exact decimal(20,2) value of the amount text ``c`` (an SQL expression), or NULL."""
+    p = literal(AMOUNT_PATTERN)
+    return f"CAST(CASE WHEN {c} RLIKE {p} THEN TRY_CAST(regexp_extract({c}, {p}, 1) AS DECIMAL(20,2)) END AS DECIMAL(20,2))"
 
 
-def read_amount(c: str | Column) -> Column:
-    """The exact decimal(20,2) value of an amount text, or NULL when it does not read as one."""
-    c = _col(c)
-    return F.when(c.rlike(AMOUNT_PATTERN), F.regexp_extract(c, AMOUNT_PATTERN, 1).try_cast(AMOUNT_TYPE)).cast(
-        AMOUNT_TYPE
-    )
+def read_amount(name: str) -> Column:
+    """The exact decimal(20,2) value of an amount column, or NULL when it does not read as one."""
+    return F.expr(amount_sql(quote(name)))
 
 
-def is_unreadable_amount(c: str | Column) -> Column:
+def is_unreadable_amount(name: str) -> Column:
     """True for amount text that is present but does not read as a number (empty text included)."""
-    c = _col(c)
-    return c.isNotNull() & read_amount(c).isNull()
+    c = quote(name)
+    return F.expr(f"{c} IS NOT NULL AND {amount_sql(c)} IS NULL")

@@ -7,27 +7,38 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from credscore.functions.sqltext import literal, quote
+
 # Day/month/year with a one- or two-digit day and month and a four-digit year, in full.
 DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def as_of_sql(as_of: str | dt.date | None) -> str:
+    """The scoring date as SQL: a fixed date when given, else the run date."""
+    if as_of is None:
+        return "current_date()"
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    return f"DATE'{day.isoformat()}'"
 
 
 def as_of_column(as_of: str | dt.date | None) -> Column:
-    """The scoring date as a column: a fixed date when given, else the run date."""
-    if as_of is None:
-        return F.current_date()
-    return F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of)))
+    return F.expr(as_of_sql(as_of))
 
 
-def read_dmy_date(c: str | Column) -> Column:
-    """A register date written as d/M/yyyy, or NULL when the text is not such a real calendar day."""
-    c = _col(c)
-    return F.when(c.rlike(DMY_PATTERN), F.try_to_date(c, "d/M/yyyy"))
+def dmy_date_sql(c: str) -> str:
+    """SQL reading ``c`` as d/M/yyyy, NULL unless the whole text is such a real calendar day."""
+    return f"CASE WHEN {c} RLIKE {literal(DMY_PATTERN)} THEN try_to_date({c}, 'd/M/yyyy') END"
 
 
-def age_in_years(c: str | Column, as_of: Column) -> Column:
+def age_years_sql(c: str, as_of: str) -> str:
     """Days from the date to ``as_of`` over 365, rounded to the nearest integer (halves cannot occur)."""
-    return F.round(F.datediff(as_of, read_dmy_date(c)) / F.lit(365)).cast("int")
+    return f"CAST(round(datediff({as_of}, {dmy_date_sql(c)}) / 365) AS INT)"
+
+
+def read_dmy_date(name: str) -> Column:
+    """A register date written as d/M/yyyy, or NULL when the text is not such a real calendar day."""
+    return F.expr(dmy_date_sql(quote(name)))
+
+
+def age_in_years(name: str, as_of: str | dt.date | None) -> Column:
+    return F.expr(age_years_sql(quote(name), as_of_sql(as_of)))

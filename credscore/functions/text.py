@@ -7,23 +7,28 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from credscore.functions.sqltext import literal_list, quote
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
-
-def lower_in(c: str | Column, values: Iterable[str]) -> Column:
+def lower_in_sql(c: str, values: Iterable[str]) -> str:
     """Case-insensitive membership: the value lower-cased, not trimmed, is one of ``values``."""
-    return F.lower(_col(c)).isin(list(values))
+    return f"lower({c}) IN ({literal_list(values)})"
 
 
-def two_digit_prefix(c: str | Column) -> Column:
+def prefix_sql(c: str) -> str:
     """The first two characters as a whole number when both are digits, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike("^[0-9]{2}"), F.substring(c, 1, 2).cast("int"))
+    return f"CASE WHEN {c} RLIKE '^[0-9]{{2}}' THEN CAST(substring({c}, 1, 2) AS INT) END"
+
+
+def lower_in(name: str, values: Iterable[str]) -> Column:
+    return F.expr(lower_in_sql(quote(name), values))
+
+
+def two_digit_prefix(name: str) -> Column:
+    return F.expr(prefix_sql(quote(name)))
 
 
-def industry_division(c: str | Column) -> Column:
+def industry_division(name: str) -> Column:
     """The two-digit industry division as text when the code starts with two digits, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike("^[0-9]{2}"), F.substring(c, 1, 2))
+    c = quote(name)
+    return F.expr(f"CASE WHEN {c} RLIKE '^[0-9]{{2}}' THEN substring({c}, 1, 2) END")

@@ -17,25 +17,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from credscore.functions.amounts import read_amount
-from credscore.functions.dates import age_in_years
-from credscore.functions.text import lower_in, two_digit_prefix
+from credscore.functions.amounts import amount_sql
+from credscore.functions.dates import age_years_sql
+from credscore.functions.sqltext import literal_list, points_literal, quote
+from credscore.functions.text import lower_in_sql, prefix_sql
 from credscore.schemas import MICRO_TABLE, OTHER_TABLE
 
+RUN_DATE = "current_date()"
 
-def _points(value: int | None) -> Column:
-    return F.lit(value).cast(T.IntegerType())
 
-
-def _chain(branches: Sequence[tuple[Column, int | None]], otherwise: int | None) -> Column:
-    """First-match conditional; ``otherwise`` when no branch matches."""
+def _chain(branches: Sequence[tuple[str, int | None]], otherwise: int | None) -> str:
+    """First-match conditional as SQL; ``otherwise`` when no branch matches."""
     if not branches:
-        return _points(otherwise)
-    cond, pts = branches[0]
-    expr = F.when(cond, _points(pts))
-    for cond, pts in branches[1:]:
-        expr = expr.when(cond, _points(pts))
-    return expr.otherwise(_points(otherwise))
+        return points_literal(otherwise)
+    whens = " ".join(f"WHEN {cond} THEN {points_literal(pts)}" for cond, pts in branches)
+    return f"CASE {whens} ELSE {points_literal(otherwise)} END"
 
 
 @dataclass(frozen=True)
@@ -65,19 +61,20 @@ class ValueRule:
     def columns(self) -> tuple[str, ...]:
         return (self.column,)
 
-    def expression(self, as_of: Column) -> Column:
-        c = F.col(self.column)
-        return _chain(
-            [(c.isNull(), self.missing)] + [(lower_in(c, values), pts) for values, pts in self.tiers],
-            self.other,
-        )
+    def sql(self, as_of: str = RUN_DATE) -> str:
+        c = quote(self.column)
+        return _chain([(f"{c} IS NULL", self.missing)] + [(lower_in_sql(c, v), p) for v, p in self.tiers], self.other)
+
+    def expression(self, as_of: str = RUN_DATE) -> Column:
+        return F.expr(self.sql(as_of))
 
 
 @dataclass(frozen=True)
 class AgeRule:
     """Points for the age in rounded 365-day years since a d/M/yyyy date, by inclusive bands.
 
-    Unreadable, missing or out-of-band ages (such as future dates) give ``missing``.
+    Unreadable, missing or out-of-band ages (such as future dates) give ``missing``. ``as_of`` is
+    SQL for the scoring date.
     """
 
     name: str
@@ -89,12 +86,15 @@ class AgeRule:
     def columns(self) -> tuple[str, ...]:
         return (self.column,)
 
-    def age(self, as_of: Column) -> Column:
-        return age_in_years(self.column, as_of)
+    def age_sql(self, as_of: str = RUN_DATE) -> str:
+        return age_years_sql(quote(self.column), as_of)
 
-    def expression(self, as_of: Column) -> Column:
-        years = self.age(as_of)
-        return _chain([(years.between(b.low, b.high), b.points) for b in self.bands], self.missing)
+    def sql(self, as_of: str = RUN_DATE) -> str:
+        years = self.age_sql(as_of)
+        return _chain([(f"{years} BETWEEN {b.low} AND {b.high}", b.points) for b in self.bands], self.missing)
+
+    def expression(self, as_of: str = RUN_DATE) -> Column:
+        return F.expr(self.sql(as_of))
 
 
 @dataclass(frozen=True)
@@ -115,18 +115,18 @@ class PrefixRule:
     def columns(self) -> tuple[str, ...]:
         return (self.column,)
 
-    def expression(self, as_of: Column) -> Column:
-        c = F.col(self.column)
-        prefix = two_digit_prefix(c)
-        branches: list[tuple[Column, int | None]] = [(c.isNull(), self.missing)]
+    def sql(self, as_of: str = RUN_DATE) -> str:
+        c = quote(self.column)
+        prefix = prefix_sql(c)
+        branches: list[tuple[str, int | None]] = [(f"{c} IS NULL", self.missing)]
         for ranges, pts in self.tiers:
-            cond = None
-            for low, high in ranges:
-                part = prefix.between(low, high)
-                cond = part if cond is None else (cond | part)
-            branches.append((F.coalesce(cond, F.lit(False)), pts))
+            cond = " OR ".join(f"{prefix} BETWEEN {low} AND {high}" for low, high in ranges)
+            branches.append((f"coalesce({cond}, false)", pts))
         return _chain(branches, self.other)
 
+    def expression(self, as_of: str = RUN_DATE) -> Column:
+        return F.expr(self.sql(as_of))
+
 
 @dataclass(frozen=True)
 class FrequencyRule:
@@ -151,25 +151,30 @@ class FrequencyRule:
     def columns(self) -> tuple[str, ...]:
         return (self.column,)
 
-    def is_missing(self) -> Column:
-        c = F.col(self.column)
+    def missing_sql(self) -> str:
+        c = quote(self.column)
         if self.missing_values:
-            return c.isNull() | c.isin(list(self.missing_values))
-        return c.isNull()
+            return f"({c} IS NULL OR {c} IN ({literal_list(self.missing_values)}))"
+        return f"{c} IS NULL"
 
-    def is_banded(self) -> Column:
-        return ~self.is_missing() & ~lower_in(self.column, self.listed)
+    def banded_sql(self) -> str:
+        return f"NOT {self.missing_sql()} AND NOT {lower_in_sql(quote(self.column), self.listed)}"
 
-    def band(self, pct: Column) -> Column:
-        return _chain([(pct.between(b.low, b.high), b.points) for b in self.bands], None)
+    def is_banded(self) -> Column:
+        return F.expr(self.banded_sql())
 
-    def expression(self, pct: Column) -> Column:
+    def sql(self, pct: str) -> str:
+        """Points given SQL for the row's ``pct``."""
+        band = _chain([(f"{pct} BETWEEN {b.low} AND {b.high}", b.points) for b in self.bands], None)
         return (
-            F.when(self.is_missing(), _points(self.missing))
-            .when(lower_in(self.column, self.listed), _points(self.listed_points))
-            .otherwise(self.band(pct))
+            f"CASE WHEN {self.missing_sql()} THEN {points_literal(self.missing)} "
+            f"WHEN {lower_in_sql(quote(self.column), self.listed)} THEN {points_literal(self.listed_points)} "
+            f"ELSE {band} END"
         )
 
+    def expression(self, pct: str) -> Column:
+        return F.expr(self.sql(pct))
+
 
 @dataclass(frozen=True)
 class TrendRule:
@@ -192,9 +197,12 @@ class TrendRule:
     def columns(self) -> tuple[str, ...]:
         return (self.current, self.previous)
 
+    def sql(self) -> str:
+        cur, prev = amount_sql(quote(self.current)), amount_sql(quote(self.previous))
+        return _chain([(f"{cur} > {prev}", self.up), (f"{cur} < {prev}", self.down)], self.flat)
+
     def expression(self) -> Column:
-        cur, prev = read_amount(self.current), read_amount(self.previous)
-        return _chain([(cur > prev, self.up), (cur < prev, self.down)], self.flat)
+        return F.expr(self.sql())
 
 
 @dataclass(frozen=True)
@@ -213,9 +221,12 @@ class SignRule:
     def columns(self) -> tuple[str, ...]:
         return (self.column,)
 
+    def sql(self) -> str:
+        value = amount_sql(quote(self.column))
+        return _chain([(f"{value} > 0", self.up), (f"{value} < 0", self.down)], self.flat)
+
     def expression(self) -> Column:
-        value = read_amount(self.column)
-        return _chain([(value > 0, self.up), (value < 0, self.down)], self.flat)
+        return F.expr(self.sql())
 
 
 AttributeRule = ValueRule | AgeRule | PrefixRule | FrequencyRule

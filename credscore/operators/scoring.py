@@ -20,7 +20,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from credscore.functions.dates import as_of_column
+from credscore.functions.dates import as_of_sql
+from credscore.functions.sqltext import quote
 from credscore.operators.frequency import attach_frequencies
 from credscore.operators.latest import latest_per_key
 from credscore.operators.profile import distinct_register, keyed, tied_amounts
@@ -62,7 +63,7 @@ def score_rows(
     rules.validate(inputs.register.schema, inputs.micro.schema, inputs.other.schema)
     if only is not None and ties:
         raise ValueError("scoring a subset of companies needs whole-population counts; not with ties")
-    as_of_c = as_of_column(as_of)
+    as_of_text = as_of_sql(as_of)
     register_rows = distinct_register(inputs.register)
     rows = register_rows if only is None else register_rows.join(only.select(KEY).distinct(), KEY, "left_semi")
     for table, filings in ((MICRO_TABLE, inputs.micro), (OTHER_TABLE, inputs.other)):
@@ -71,13 +72,12 @@ def score_rows(
         side = filing_side(filings, rules, table, ties)
         if side is not None:
             rows = rows.join(keyed(side), KEY, "left")
-    fill: dict[str, Column] = {r.name: F.coalesce(F.col(r.name), F.lit(r.flat)).cast("long" if ties else "int")
-                               for r in rules.financial}
-    if ties:
-        fill.update({c: F.coalesce(F.col(c), F.lit(1)).cast("long") for c in ROW_COUNTS.values()})
-    else:
-        fill.update({c: F.lit(1).cast("long") for c in ROW_COUNTS.values()})
-    rows = rows.withColumns(fill).withColumn("profile_rows", F.col("micro_rows") * F.col("other_rows"))
+    kind = "BIGINT" if ties else "INT"
+    fill = {r.name: f"CAST(coalesce({quote(r.name)}, {int(r.flat)}) AS {kind})" for r in rules.financial}
+    for c in ROW_COUNTS.values():
+        fill[c] = f"CAST(coalesce({quote(c)}, 1) AS BIGINT)" if ties else "CAST(1 AS BIGINT)"
+    rows = rows.withColumns({k: F.expr(v) for k, v in fill.items()})
+    rows = rows.withColumn("profile_rows", F.expr("micro_rows * other_rows"))
     if ties:
         rows = rows.checkpoint(eager=True)
         rows = attach_frequencies(rows, rules.frequency_rules, weight=F.col("profile_rows"))
@@ -85,20 +85,26 @@ def score_rows(
         rows = attach_frequencies(rows, rules.frequency_rules, source=register_rows)
     rows = rows.withColumns(
         {
-            r.name: (r.expression(F.col(f"pct_{r.name}")) if isinstance(r, FrequencyRule) else r.expression(as_of_c))
+            r.name: (r.expression(quote(f"pct_{r.name}")) if isinstance(r, FrequencyRule) else r.expression(as_of_text))
             for r in rules.attributes
         }
     )
-    return rows.withColumn("row_points", sum((F.coalesce(F.col(n), F.lit(0)) for n in rules.names), F.lit(0)).cast("long"))
+    return rows.withColumn("row_points", F.expr(total_sql(rules.names)))
+
 
+def total_sql(names: list[str]) -> str:
+    """SQL summing columns with NULL taken as 0, as a BIGINT."""
+    terms = " + ".join(f"coalesce({quote(n)}, 0)" for n in names) or "0"
+    return f"CAST({terms} AS BIGINT)"
 
-def _scaled(rules: RuleSet, name: str) -> Column:
-    """A rule's points summed over the profile rows a scored row stands for."""
+
+def _scaled(rules: RuleSet, name: str) -> str:
+    """SQL for a rule's points summed over the profile rows a scored row stands for."""
     rule = next(r for r in rules.rules if r.name == name)
     if rule in rules.attributes:
-        return F.col(name) * F.col("profile_rows")
+        return f"sum(CAST({quote(name)} AS BIGINT) * profile_rows)"
     other_side = OTHER_TABLE if rule.source == MICRO_TABLE else MICRO_TABLE
-    return F.col(name) * F.col(ROW_COUNTS[other_side])
+    return f"sum(CAST({quote(name)} AS BIGINT) * {ROW_COUNTS[other_side]})"
 
 
 def company_points(scored: DataFrame, rules: RuleSet) -> DataFrame:
@@ -109,23 +115,18 @@ def company_points(scored: DataFrame, rules: RuleSet) -> DataFrame:
     """
     sums = scored.groupBy(KEY).agg(
         F.sum("profile_rows").alias("profile_rows"),
-        *[F.sum(_scaled(rules, n)).alias(n) for n in rules.names],
+        *[F.expr(_scaled(rules, n)).alias(n) for n in rules.names],
     )
-
-    def total(names: list[str]) -> Column:
-        return sum((F.coalesce(F.col(n), F.lit(0)) for n in names), F.lit(0)).cast("long")
-
     attribute = [r.name for r in rules.attributes]
     financial = [r.name for r in rules.financial]
-    return sums.withColumns(
-        {
-            "attribute_points": total(attribute),
-            "trend_points": total(rules.family("trend")),
-            "sign_points": total(rules.family("sign")),
-            "financial_points": total(financial),
-            "points": total(attribute + financial),
-        }
-    )
+    totals = {
+        "attribute_points": total_sql(attribute),
+        "trend_points": total_sql(rules.family("trend")),
+        "sign_points": total_sql(rules.family("sign")),
+        "financial_points": total_sql(financial),
+        "points": total_sql(attribute + financial),
+    }
+    return sums.withColumns({k: F.expr(v) for k, v in totals.items()})
 
 
 def breakdown(companies: DataFrame, rules: RuleSet) -> DataFrame:

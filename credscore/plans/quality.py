@@ -36,7 +36,7 @@ def register_problems(register: DataFrame, as_of: str | dt.date | None = AS_OF)
     per_row = F.array(
         F.when(date_text.isNotNull() & born.isNull(), F.struct(F.lit("unreadable_date").alias("problem"), date_text.alias("value"))),
         F.when(born > as_of_c, F.struct(F.lit("future_date").alias("problem"), date_text.alias("value"))),
-        F.when(accounts.isNotNull() & ACCOUNTS.expression(as_of_c).isNull(),
+        F.when(accounts.isNotNull() & ACCOUNTS.expression().isNull(),
                F.struct(F.lit("unlisted_accounts").alias("problem"), accounts.alias("value"))),
     )
     found = rows.select(KEY, F.explode(per_row).alias("p")).where(F.col("p").isNotNull()).select(KEY, "p.problem", "p.value")
@@ -93,11 +93,17 @@ def filing_amount_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphans(filings: DataFrame, table: str, numbers: DataFrame) -> DataFrame:
-    one = filings.select(F.lit(table).alias("source_table"), FILING_ID, FILER_KEY).distinct()
-    missing = one.where(F.col(FILER_KEY).isNull()).withColumn("reason", F.lit("null_number"))
+    """Filings with no number or an unregistered one, once per filing.
+
+    The anti join comes first; its output is partitioned by number, which already groups the
+    copies of a filing, so removing them needs no second shuffle.
+    """
+    one = filings.select(F.lit(table).alias("source_table"), FILING_ID, FILER_KEY)
+    missing = one.where(F.col(FILER_KEY).isNull()).distinct().withColumn("reason", F.lit("null_number"))
     unknown = (
         one.where(F.col(FILER_KEY).isNotNull())
         .join(numbers, one[FILER_KEY] == numbers[KEY], "left_anti")
+        .distinct()
         .withColumn("reason", F.lit("not_registered"))
     )
     return missing.unionByName(unknown)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from credscore.operators.profile import build_profile, build_profile_parity
 from credscore.operators.rules import RuleSet, financial_rules_from_rows
 from credscore.operators.scoring import breakdown, company_points, score_rows
-from credscore.presets import PARITY, STANDARD
+from credscore.functions.dates import as_of_sql
+from credscore.presets import AGE, PARITY, STANDARD
 from credscore.schemas import KEY, MICRO_STEMS, OTHER_BALANCES
 from credscore.session import shared_path
 from credscore.sinks.tables import overwrite_table
@@ -85,11 +86,8 @@ def score_accounts_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_age(spark: SparkSession, folder: str) -> DataFrame:
-    from credscore.presets import AGE
-    from credscore.functions.dates import as_of_column
-
     return attribute_rows(spark, folder).select(
-        KEY, "incorporationdate", AGE.age(as_of_column(AS_OF)).alias("age_years"), F.col("age").alias("points")
+        KEY, "incorporationdate", F.expr(AGE.age_sql(as_of_sql(AS_OF))).alias("age_years"), F.col("age").alias("points")
     )
 
 

@@ -43,13 +43,15 @@ def check_schema(actual: T.StructType, declared: T.StructType, table: str) -> No
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, table: str) -> DataFrame:
-    """Read parquet at ``path`` through ``schema`` after checking the files carry every column.
+    """Read parquet at ``path`` as ``schema`` after checking the files carry every declared column
+    with its declared type; fails fast otherwise.
 
-    Only footers are read for the check; the scan itself uses the declared schema, so column
+    Only footers are read for the check, and the checked scan is the one returned, so column
     pruning and filter pushdown work as usual.
     """
-    check_schema(spark.read.parquet(path).schema, schema, table)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    df = spark.read.parquet(path)
+    check_schema(df.schema, schema, table)
+    return df.select(*schema.fieldNames())
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def one_column(spark, values, ddl="v string"):
 
 def points(spark, rule, values):
     df = one_column(spark, values).withColumnRenamed("v", rule.column)
-    return [r[0] for r in df.select(rule.expression(F.lit(AS_OF_DATE))).collect()]
+    return [r[0] for r in df.select(rule.expression(f"DATE'{AS_OF_DATE.isoformat()}'")).collect()]
 
 
 def test_country(spark):
@@ -105,12 +105,12 @@ def test_trend_and_sign(spark):
 )
 def test_frequency_bands(spark, rule, pcts, expected):
     df = spark.createDataFrame([("Made Up Value", p) for p in pcts], f"{rule.column} string, pct int")
-    assert [r[0] for r in df.select(rule.expression(F.col("pct"))).collect()] == expected
+    assert [r[0] for r in df.select(rule.expression("pct")).collect()] == expected
 
 
 def test_missing_frequency_values(spark):
     df = spark.createDataFrame([(None, None), ("", None), ("london", None), ("LONDON ", 50)], "regaddress_posttown string, pct int")
-    assert [r[0] for r in df.select(TOWN.expression(F.col("pct"))).collect()] == [-5, -5, 10, 4]
+    assert [r[0] for r in df.select(TOWN.expression("pct")).collect()] == [-5, -5, 10, 4]
 
 
 def test_half_up_percent(spark):
