@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from credscore.operators.latest import latest_per_key, latest_period_rows
 from credscore.schemas import (
@@ -58,7 +57,3 @@ def build_profile_parity(register: DataFrame, micro: DataFrame, other: DataFrame
     o = keyed(tied_amounts(other, OTHER_BALANCES).drop(PERIOD_END))
     return distinct_register(register).join(m, KEY, "left").join(o, KEY, "left").select(*PROFILE_COLUMNS)
 
-
-def with_row_weight(rows: DataFrame) -> DataFrame:
-    """Add a constant weight of one profile row per row."""
-    return rows.withColumn("profile_rows", F.lit(1).cast("long"))

@@ -13,10 +13,10 @@ from credscore.operators.latest import dated
 from credscore.operators.profile import distinct_register
 from credscore.plans.rating import AS_OF
 from credscore.presets import ACCOUNTS
-from credscore.schemas import AMOUNT_COLUMNS, FILER_KEY, FILING_ID, KEY, MICRO_TABLE, OTHER_TABLE, REGISTER_COLUMNS
+from credscore.schemas import AMOUNT_COLUMNS, FILER_KEY, FILING_ID, KEY, MICRO_TABLE, OTHER_TABLE, PERIOD_END, REGISTER_COLUMNS
 from credscore.session import shared_path
 from credscore.sinks.tables import overwrite_table
-from credscore.sources.tables import Inputs, read_table
+from credscore.sources.tables import Inputs
 
 
 def register_problems(register: DataFrame, as_of: str | dt.date | None = AS_OF) -> DataFrame:
@@ -120,3 +120,29 @@ def companies_without_filings(spark: SparkSession, folder: str) -> DataFrame:
     filers = dated(inputs.micro).select(FILER_KEY).unionByName(dated(inputs.other).select(FILER_KEY)).distinct()
     numbers = inputs.register.select(KEY).distinct()
     return numbers.join(filers, numbers[KEY] == filers[FILER_KEY], "left_anti")
+
+
+STALE_AFTER_MONTHS = 18
+
+
+def stale_filers(inputs: Inputs, as_of: str | dt.date | None = AS_OF, months: int = STALE_AFTER_MONTHS) -> DataFrame:
+    """Registered companies whose latest dated filing, in either table, ended more than ``months``
+    whole calendar months before ``as_of``: their financial points rest on old accounts."""
+    day = as_of_column(as_of)
+    last = (
+        dated(inputs.micro).select(FILER_KEY, PERIOD_END)
+        .unionByName(dated(inputs.other).select(FILER_KEY, PERIOD_END))
+        .groupBy(FILER_KEY)
+        .agg(F.max(PERIOD_END).alias("last_enddate"))
+    )
+    numbers = inputs.register.select(KEY).distinct()
+    age = (F.year(day) * 12 + F.month(day)) - (F.year("last_enddate") * 12 + F.month("last_enddate"))
+    return (
+        numbers.join(last, numbers[KEY] == last[FILER_KEY])
+        .select(KEY, "last_enddate", age.cast("int").alias("months_old"))
+        .where(F.col("months_old") > months)
+    )
+
+
+def stale_latest_filings(spark: SparkSession, folder: str) -> DataFrame:
+    return stale_filers(Inputs.from_folder(spark, folder))

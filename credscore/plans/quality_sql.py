@@ -88,3 +88,15 @@ scored AS (
   LEFT JOIN amounts cur ON cur.row_id = n.row_id AND cur.col = r.value_column
   LEFT JOIN amounts prev ON prev.row_id = n.row_id AND prev.col = r.previous_column)
 SELECT companynumber, rule_id, CAST(sum(points) AS BIGINT) AS points FROM scored GROUP BY companynumber, rule_id"""
+
+STALE_LATEST_FILINGS_SQL = """WITH last AS (
+  SELECT registrationnumber, max(enddate) AS last_enddate FROM (
+    SELECT registrationnumber, enddate FROM micro_filings WHERE registrationnumber IS NOT NULL AND enddate IS NOT NULL
+    UNION ALL
+    SELECT registrationnumber, enddate FROM other_filings WHERE registrationnumber IS NOT NULL AND enddate IS NOT NULL)
+  GROUP BY registrationnumber),
+numbers AS (SELECT DISTINCT companynumber FROM company_register)
+SELECT n.companynumber, l.last_enddate,
+  CAST((2026 * 12 + 1) - (year(l.last_enddate) * 12 + month(l.last_enddate)) AS INTEGER) AS months_old
+FROM numbers n JOIN last l ON n.companynumber = l.registrationnumber
+WHERE (2026 * 12 + 1) - (year(l.last_enddate) * 12 + month(l.last_enddate)) > 18"""

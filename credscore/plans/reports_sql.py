@@ -67,3 +67,15 @@ RATING_MOVEMENT_SQL = f"""SELECT a.companynumber, b.points AS before_points, a.p
 FROM ({rating_sql(cutoff="TIMESTAMPTZ '2024-01-01 00:00:00+00'", as_of="DATE '2024-01-01'")}) b
 JOIN ({rating_sql()}) a ON a.companynumber = b.companynumber
 WHERE a.points <> b.points"""
+
+RATING_CARD_SQL = f"""WITH {scored_ctes()},
+rated AS (SELECT companynumber, CAST(sum(row_points) AS BIGINT) AS points,
+  CAST(sum({' + '.join(f'coalesce({n}, 0)' for n in RULE_NAMES[:7])}) AS BIGINT) AS attribute_points,
+  CAST(sum({' + '.join(f'coalesce({n}, 0)' for n in RULE_NAMES[7:16])}) AS BIGINT) AS trend_points,
+  CAST(sum({' + '.join(f'coalesce({n}, 0)' for n in RULE_NAMES[16:])}) AS BIGINT) AS sign_points,
+  CAST(count(*) AS BIGINT) AS profile_rows
+  FROM scored GROUP BY companynumber)
+SELECT r.*, lm.enddate AS micro_enddate, lm.filing_id AS micro_filing_id,
+       lo.enddate AS other_enddate, lo.filing_id AS other_filing_id
+FROM rated r LEFT JOIN lm ON r.companynumber = lm.registrationnumber
+LEFT JOIN lo ON r.companynumber = lo.registrationnumber"""

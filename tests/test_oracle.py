@@ -69,6 +69,8 @@ CASES = {
     "filing_amount_quarantine": (quality.filing_amount_quarantine, quality_sql.FILING_AMOUNT_QUARANTINE_SQL),
     "orphan_filings": (quality.orphan_filings, quality_sql.ORPHAN_FILINGS_SQL),
     "companies_without_filings": (quality.companies_without_filings, quality_sql.COMPANIES_WITHOUT_FILINGS_SQL),
+    "rating_card": (reports.rating_card, reports_sql.RATING_CARD_SQL),
+    "stale_latest_filings": (quality.stale_latest_filings, quality_sql.STALE_LATEST_FILINGS_SQL),
     "streaming_latest_filing": (streaming.streaming_latest_filing, filings_sql.LATEST_MICRO_FILING_SQL),
     "streaming_final_rating": (streaming.streaming_final_rating, rating_sql.FINAL_RATING_SQL),
     "streaming_financial_subtotal": (streaming.streaming_financial_subtotal, rating_sql.FINANCIAL_SUBTOTAL_SQL),
