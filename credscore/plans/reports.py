@@ -116,7 +116,7 @@ def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         F.percentile_approx("points", qs, QUANTILE_ACCURACY).alias("values")
     )
     return values.select(F.inline(F.arrays_zip(qs.alias("q"), F.col("values").alias("points")))).select(
-        F.col("q").cast("double"), F.col("points").cast("long")
+        F.col("q").cast("double").alias("q"), F.col("points").cast("long").alias("points")
     )
 
 
