@@ -17,12 +17,13 @@ from credscore.schemas import (
 
 
 def distinct_register(register: DataFrame) -> DataFrame:
-    """Distinct register rows, hash-partitioned by company number.
+    """Distinct register rows.
 
-    Partitioning by the number first lets the distinct, the joins to the per-filer filing
-    summaries and the per-company sums all run without another shuffle of the register.
+    Copies are removed map-side before the shuffle, which hashes all nine columns, so even a
+    group of copies holding a large share of the register spreads out. The joins by company
+    number then shuffle the distinct rows once, and the per-company sums reuse that partitioning.
     """
-    return register.select(*REGISTER_COLUMNS).repartition(KEY).distinct()
+    return register.select(*REGISTER_COLUMNS).distinct()
 
 
 def keyed(side: DataFrame) -> DataFrame:

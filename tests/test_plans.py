@@ -50,3 +50,12 @@ def test_rule_on_unknown_column_fails_before_scoring(spark, data_root):
     rules = RuleSet((), (SignRule("sign_cash", "cash", 5, 0, -5),))
     with pytest.raises(RuleError, match="other_filings has no cash"):
         score_rows(inputs, rules, AS_OF)
+
+
+def test_latest_pick_combines_before_its_shuffle(spark, data_root):
+    from credscore.plans.filings import latest_micro_filing
+
+    plan = plan_of(latest_micro_filing(spark, f"{data_root}/sf0.01"))
+    lines = [line for line in plan.splitlines() if "Exchange hashpartitioning(registrationnumber" in line or "partial_max" in line]
+    exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("partial_max" in line for line in lines[exchange + 1:]), plan

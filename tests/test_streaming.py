@@ -66,3 +66,23 @@ def test_quarantine_stream_holds_each_amount_once(spark, data_root, tmp_path):
     keep_quarantine(spark, str(tmp_path / "micro"), str(tmp_path / "other"), out, progress, files_per_batch=1)
     got = spark.read.parquet(out)
     assert sorted(rows_of(got)) == sorted(rows_of(amount_quarantine(inputs).select(*got.columns)))
+
+
+def test_rating_stream_resumes_from_saved_progress(spark, data_root, tmp_path):
+    inputs = Inputs.from_folder(spark, f"{data_root}/odd")
+    split_files(inputs.micro, str(tmp_path / "all_micro"), 4, 8)
+    split_files(inputs.other, str(tmp_path / "all_other"), 2, 9)
+    micro, other = tmp_path / "micro", tmp_path / "other"
+    os.makedirs(micro)
+    os.makedirs(other)
+    micro_files, other_files = files_in(str(tmp_path / "all_micro")), files_in(str(tmp_path / "all_other"))
+    for n in micro_files[:2]:
+        shutil.copy(tmp_path / "all_micro" / n, micro / n)
+    out, progress = str(tmp_path / "rating"), str(tmp_path / "progress")
+    keep_rating(spark, inputs.register, str(micro), str(other), out, progress, as_of=AS_OF, files_per_batch=1)
+    for n in micro_files[2:]:
+        shutil.copy(tmp_path / "all_micro" / n, micro / n)
+    for n in other_files:
+        shutil.copy(tmp_path / "all_other" / n, other / n)
+    keep_rating(spark, inputs.register, str(micro), str(other), out, progress, as_of=AS_OF, files_per_batch=1)
+    assert sorted(rows_of(read_bucketed(spark, out))) == sorted(rows_of(rating(inputs, STANDARD, AS_OF)))
