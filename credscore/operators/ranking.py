@@ -2,6 +2,8 @@
 
 Ranks count companies with strictly better points, so they are computed on the distribution of
 points values (one row per value) and joined back, instead of ordering every company in one task.
+The ratings are read several times, so each function checkpoints them first: they are computed
+once, and a lost executor recomputes nothing upstream.
 """
 
 from __future__ import annotations
@@ -9,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from credscore.session import checkpoint_root
+
 
 def _order(descending: bool) -> Column:
     return F.col("points").desc() if descending else F.col("points").asc()
@@ -20,6 +24,8 @@ def top_with_ties(ratings: DataFrame, k: int, descending: bool = True) -> DataFr
     The k-th best value comes from a distributed top-k (``limit`` after ``orderBy``); at most k
     distinct values reach it, so their counts form a table of at most k rows that is broadcast.
     """
+    checkpoint_root(ratings.sparkSession)
+    ratings = ratings.checkpoint(eager=True)
     ordered = ratings.orderBy(_order(descending)).limit(k)
     cut = (ordered.agg(F.min("points")) if descending else ordered.agg(F.max("points"))).scalar()
     kept = ratings.where(F.col("points") >= cut if descending else F.col("points") <= cut)
@@ -35,6 +41,8 @@ def top_per_group(members: DataFrame, group: str, k: int) -> DataFrame:
     Counts per (group, points value) combine map-side; the per-group window then runs over
     distinct points values only, cut to the best k by a group limit applied before its shuffle.
     """
+    checkpoint_root(members.sparkSession)
+    members = members.checkpoint(eager=True)
     counts = members.groupBy(group, "points").agg(F.count(F.lit(1)).alias("n"))
     by_points = Window.partitionBy(group).orderBy(F.col("points").desc())
     best = counts.withColumn("_dense", F.dense_rank().over(by_points)).where(F.col("_dense") <= k)
@@ -47,6 +55,8 @@ def top_per_group(members: DataFrame, group: str, k: int) -> DataFrame:
 
 def shares(ratings: DataFrame) -> DataFrame:
     """Each company's share of companies strictly below and at or below its points."""
+    checkpoint_root(ratings.sparkSession)
+    ratings = ratings.checkpoint(eager=True)
     dist = ratings.groupBy("points").agg(F.count(F.lit(1)).alias("n"))
     by_points = Window.orderBy("points")
     everything = Window.partitionBy()
