@@ -13,11 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credscore.operators.rules import FrequencyRule
-from credscore.session import checkpoint_root
-
-# Frequency tables with at most this many values are broadcast to the scored rows; larger ones
-# are joined by a shuffle on the value, which adaptive execution splits when a value is skewed.
-BROADCAST_LIMIT_ROWS = 1_000_000
+from credscore.operators.sizing import BROADCAST_LIMIT_ROWS, checked_broadcast
 
 
 def half_up_percent(n: Column, top: Column) -> Column:
@@ -77,13 +73,10 @@ def attach_frequencies(
     """
     if not rules:
         return rows
-    checkpoint_root(rows.sparkSession)
-    table = frequency_tables(rows if source is None else source, rules, weight).checkpoint(eager=True)
-    small = table.count() <= broadcast_limit
+    table = checked_broadcast(frequency_tables(rows if source is None else source, rules, weight), broadcast_limit)
     for r in rules:
         lookup = table.where(F.col("rule") == r.name).select(
             F.col("value").alias(f"_value_{r.name}"), F.col("pct").alias(f"pct_{r.name}")
         )
-        lookup = F.broadcast(lookup) if small else lookup
         rows = rows.join(lookup, rows[r.column] == lookup[f"_value_{r.name}"], "left").drop(f"_value_{r.name}")
     return rows

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from credscore.operators.sizing import checked_broadcast
 from credscore.session import checkpoint_root
 
 
@@ -40,6 +41,7 @@ def top_per_group(members: DataFrame, group: str, k: int) -> DataFrame:
 
     Counts per (group, points value) combine map-side; the per-group window then runs over
     distinct points values only, cut to the best k by a group limit applied before its shuffle.
+    The resulting ranks (at most k per group) are broadcast back when their count allows.
     """
     checkpoint_root(members.sparkSession)
     members = members.checkpoint(eager=True)
@@ -50,7 +52,7 @@ def top_per_group(members: DataFrame, group: str, k: int) -> DataFrame:
     ranks = best.select(
         group, "points", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1).cast("int").alias("rating_rank")
     ).where(F.col("rating_rank") <= k)
-    return members.join(ranks, [group, "points"])
+    return members.join(checked_broadcast(ranks), [group, "points"])
 
 
 def shares(ratings: DataFrame) -> DataFrame:
