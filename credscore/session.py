@@ -1,8 +1,9 @@
 """Where jobs keep checkpoints and the tables they publish.
 
 Jobs write only below the folder that the session names in ``spark.checkpoint.dir``, which on a
-cluster is a shared file system. A session without that setting (a local test) gets one fresh
-temporary folder per process.
+cluster is a shared file system. A local-mode session without that setting (a test) gets one fresh
+temporary folder per process; a cluster session without it is refused, since executors on other
+machines could not read a folder local to the driver.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get(_CHECKPOINT_CONF, None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_CONF} to a folder on storage shared by the cluster")
         if _local_root is None:
             _local_root = tempfile.mkdtemp(prefix="credscore-")
         root = _local_root
