@@ -17,10 +17,11 @@ _local_root: str | None = None
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a new temporary folder only when none is configured."""
+    """The session's checkpoint folder (its setting, or the folder set on its context); a new
+    temporary folder only for a local session with neither."""
     global _local_root
     sc = spark.sparkContext
-    root = sc.getConf().get(_CHECKPOINT_CONF, None)
+    root = sc.getConf().get(_CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {_CHECKPOINT_CONF} to a folder on storage shared by the cluster")
