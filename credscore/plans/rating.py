@@ -62,9 +62,11 @@ def standard_rows(spark: SparkSession, folder: str) -> DataFrame:
     return score_rows(Inputs.from_folder(spark, folder), STANDARD, AS_OF)
 
 
-def attribute_rows(spark: SparkSession, folder: str, rules: RuleSet = STANDARD) -> DataFrame:
-    """Standard profile rows scored on the attribute rules only; reads no filings."""
-    return score_rows(Inputs.from_folder(spark, folder), rules.with_financial(()), AS_OF)
+def one_rule_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Standard profile rows scored on one attribute rule; frequencies are counted only for a
+    frequency rule."""
+    rule = next(r for r in STANDARD.attributes if r.name == name)
+    return score_rows(Inputs.from_folder(spark, folder), RuleSet((rule,), ()), AS_OF)
 
 
 def scored_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,55 +74,56 @@ def scored_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_country(spark: SparkSession, folder: str) -> DataFrame:
-    return attribute_rows(spark, folder).select(KEY, "countryoforigin", F.col("country").alias("points"))
+    return one_rule_rows(spark, folder, "country").select(KEY, "countryoforigin", F.col("country").alias("points"))
 
 
 def score_status(spark: SparkSession, folder: str) -> DataFrame:
-    return attribute_rows(spark, folder).select(KEY, "companystatus", F.col("status").alias("points"))
+    return one_rule_rows(spark, folder, "status").select(KEY, "companystatus", F.col("status").alias("points"))
 
 
 def score_accounts_category(spark: SparkSession, folder: str) -> DataFrame:
-    return attribute_rows(spark, folder).select(
+    return one_rule_rows(spark, folder, "accounts_category").select(
         KEY, "accounts_accountcategory", F.col("accounts_category").alias("points")
     )
 
 
 def score_age(spark: SparkSession, folder: str) -> DataFrame:
-    return attribute_rows(spark, folder).select(
+    return one_rule_rows(spark, folder, "age").select(
         KEY, "incorporationdate", F.expr(AGE.age_sql(as_of_sql(AS_OF))).alias("age_years"), F.col("age").alias("points")
     )
 
 
 def score_industry(spark: SparkSession, folder: str) -> DataFrame:
-    return attribute_rows(spark, folder).select(KEY, "siccode_sictext_1", F.col("industry").alias("points"))
+    return one_rule_rows(spark, folder, "industry").select(KEY, "siccode_sictext_1", F.col("industry").alias("points"))
 
 
 def score_category(spark: SparkSession, folder: str) -> DataFrame:
-    return attribute_rows(spark, folder).select(
+    return one_rule_rows(spark, folder, "category").select(
         KEY, "companycategory", F.col("pct_category").alias("pct"), F.col("category").alias("points")
     )
 
 
 def score_town(spark: SparkSession, folder: str) -> DataFrame:
-    return attribute_rows(spark, folder).select(
+    return one_rule_rows(spark, folder, "town").select(
         KEY, "regaddress_posttown", F.col("pct_town").alias("pct"), F.col("town").alias("points")
     )
 
 
-def _parity_rows_expanded(spark: SparkSession, folder: str) -> DataFrame:
-    """Parity-scored register rows repeated once per parity profile row they stand for."""
-    rows = score_rows(Inputs.from_folder(spark, folder), PARITY.with_financial(()), AS_OF, ties=True)
+def _parity_rows_expanded(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Register rows scored on one parity rule, repeated once per parity profile row they stand for."""
+    rule = next(r for r in PARITY.attributes if r.name == name)
+    rows = score_rows(Inputs.from_folder(spark, folder), RuleSet((rule,), ()), AS_OF, ties=True)
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("profile_rows"))))
 
 
 def score_category_parity(spark: SparkSession, folder: str) -> DataFrame:
-    return _parity_rows_expanded(spark, folder).select(
+    return _parity_rows_expanded(spark, folder, "category").select(
         KEY, "companycategory", F.col("pct_category").alias("pct"), F.col("category").alias("points")
     )
 
 
 def score_town_parity(spark: SparkSession, folder: str) -> DataFrame:
-    return _parity_rows_expanded(spark, folder).select(
+    return _parity_rows_expanded(spark, folder, "town").select(
         KEY, "regaddress_posttown", F.col("pct_town").alias("pct"), F.col("town").alias("points")
     )
 
