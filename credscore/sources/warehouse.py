@@ -1,12 +1,14 @@
-"""Loading the profile by running extraction SQL in a warehouse over JDBC.
+"""Loading the profile by running the configured extraction SQL.
 
-The rating job can take its profile from a warehouse instead of building it on Spark: the
-database runs ``EXTRACTION_SQL`` (or any query the caller configures) and Spark reads the result.
-Connection details (URL, user, password, driver) come from the caller.
+The rating job can take its profile from SQL instead of building it with DataFrame operators:
+either a warehouse database runs ``EXTRACTION_SQL`` (or any query the caller configures) and Spark
+reads the result over JDBC, with connection details (URL, user, password, driver) from the caller,
+or Spark SQL runs the same query over the tables registered in the session.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,3 +77,19 @@ def read_query(
         .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism))
         .load()
     )
+
+
+def run_extraction(spark: SparkSession, register: DataFrame, micro: DataFrame, other: DataFrame,
+                   query: str = EXTRACTION_SQL) -> DataFrame:
+    """Run the extraction SQL in Spark SQL over the three tables, registered as session views.
+
+    This is the warehouse path without a separate database: the session catalog holds the tables
+    and Spark runs the configured SQL. Its latest-filing picks are ``ROW_NUMBER() = 1`` filters,
+    which Spark limits per filer before the shuffle.
+    """
+    suffix = uuid.uuid4().hex[:12]
+    names = {"register": f"register_{suffix}", "micro": f"micro_{suffix}", "other": f"other_{suffix}"}
+    register.createOrReplaceTempView(names["register"])
+    micro.createOrReplaceTempView(names["micro"])
+    other.createOrReplaceTempView(names["other"])
+    return spark.sql(query.format(**names))

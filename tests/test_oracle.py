@@ -64,6 +64,7 @@ CASES = {
     "rating_upsert_new_filings": (history.rating_upsert_new_filings, rating_sql.FINAL_RATING_SQL),
     "final_rating_rerun": (history.final_rating_rerun, rating_sql.FINAL_RATING_SQL),
     "profile_csv_export": (export.profile_csv_export, rating_sql.COMPANY_PROFILE_SQL),
+    "warehouse_query_source": (export.warehouse_query_source, rating_sql.COMPANY_PROFILE_SQL),
     "register_validation": (quality.register_validation, quality_sql.REGISTER_VALIDATION_SQL),
     "duplicate_register_numbers": (quality.duplicate_register_numbers, quality_sql.DUPLICATE_REGISTER_NUMBERS_SQL),
     "filing_amount_quarantine": (quality.filing_amount_quarantine, quality_sql.FILING_AMOUNT_QUARANTINE_SQL),
