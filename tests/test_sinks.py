@@ -51,3 +51,32 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
     assert sorted(rows_of(read_csv_export(spark, folder, ["k", "v"])), key=lambda r: r[0]) == sorted(values)
     with open(next((tmp_path / "export").glob("part-*.csv"))) as f:
         assert f.readline() == "k,v\n"
+
+
+def test_incremental_update_rewrites_only_touched_buckets(spark, data_root, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from credscore.plans.history import UPSERT_CUTOFF, changed_filers, update_rating
+    from credscore.sinks.tables import BUCKET, DEFAULT_BUCKETS, bucket_of
+
+    folder = f"{data_root}/sf0.001"
+    inputs = Inputs.from_folder(spark, folder)
+    cut = F.lit(UPSERT_CUTOFF).cast("timestamp")
+    early = Inputs(inputs.register, inputs.micro.where(F.col("filed_at") <= cut), inputs.other.where(F.col("filed_at") <= cut))
+    table = str(tmp_path / "rating")
+    write_bucketed(rating(early, STANDARD, AS_OF), table, "companynumber")
+
+    def files() -> dict[str, list[str]]:
+        return {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith(BUCKET)}
+
+    before = files()
+    late_micro, late_other = inputs.micro.where(F.col("filed_at") > cut), inputs.other.where(F.col("filed_at") > cut)
+    changed = changed_filers(early.micro, late_micro).unionByName(changed_filers(early.other, late_other))
+    touched = {f"{BUCKET}={r[0]}" for r in changed.select(bucket_of("companynumber", DEFAULT_BUCKETS)).distinct().collect()}
+    update_rating(spark, inputs, table, UPSERT_CUTOFF, AS_OF)
+    after = files()
+    untouched = [d for d in before if d not in touched]
+    assert untouched and all(before[d] == after[d] for d in untouched)
+    assert sorted(rows_of(read_bucketed(spark, table))) == sorted(rows_of(rating(inputs, STANDARD, AS_OF)))
