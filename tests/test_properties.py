@@ -83,3 +83,13 @@ def test_adding_a_rule_row_leaves_other_rules_unchanged(spark, data_root):
     before, after = per_rule(base), per_rule(extra)
     assert {k: v for k, v in after.items() if k[1] != "9999"} == before
     assert len(after) == len(before) * (len(base.names) + 1) // len(base.names)
+
+
+def test_a_hot_group_of_register_copies_changes_nothing(spark, data_root):
+    inputs = Inputs.from_folder(spark, f"{data_root}/odd")
+    base = as_dict(rating(inputs, STANDARD, AS_OF))
+    one = inputs.register.limit(1)
+    copies = inputs.register.count() // 2
+    hot = one.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).select(*inputs.register.columns)
+    heavy = Inputs(inputs.register.unionByName(hot), inputs.micro, inputs.other)
+    assert as_dict(rating(heavy, STANDARD, AS_OF)) == base
