@@ -212,7 +212,7 @@ def _holds(kind: str, text: str) -> bool:
     if kind == "email":
         return bool(re.search(r"[A-Za-z0-9]\W*@\W*[A-Za-z0-9-]+\.[A-Za-z]", text))
     if kind == "ip":
-        return _octets(re.sub(r"\s", "", text))
+        return bool(re.fullmatch(r"[0-9.\s]+", text)) and _octets(re.sub(r"\s", "", text))
     return _is_card(text) if kind == "card" else _is_phone(text)
 
 
