@@ -131,6 +131,7 @@ def near_duplicates(prints: DataFrame, radius: int = 3) -> DataFrame:
     Equal fingerprints are compared once, however many documents have them. Rows without an id
     take part only with rows of an equal fingerprint. Repeated rows stay repeated.
     """
+    prints = saved(prints, "prints")
     distinct = prints.groupBy("value").agg(F.min("id").alias("node"))
     rows = distinct.where("node is not null").select(F.explode(_bands(F.col("value"), radius)).alias("key"), "node", "value")
     found = components(forest_links(rows, partial(near_pairs, radius=radius)))
