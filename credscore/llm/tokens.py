@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
+from string import ascii_uppercase
 
 import numpy as np
 
@@ -24,6 +25,8 @@ PIECES = 250_000
 STRETCH = 1_000_000
 
 _CUT = re.compile(r"(?= \S)")
+#: ASCII letters, then marks other than an apostrophe.
+_WORD = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
 _INEXACT = re.compile(r" (?:\s|$)")
 
 
@@ -44,6 +47,10 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control tokens' names in a text are ordinary text
+        same = lambda a, b: self.tokenizer.encode(a, add_special_tokens=False).ids == self.tokenizer.encode(b, add_special_tokens=False).ids
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]  # how a word's leading space is written
+        self.ignores_case = same(ascii_uppercase, ascii_uppercase.lower())
+        self.ignores_lines = same("a\nb\n", "a b ")
         self._forget()
 
     def _forget(self) -> None:
@@ -51,9 +58,15 @@ class WordEncoder:
         self.ids = np.zeros(0, dtype=np.int32)
         self.ends = np.zeros(1, dtype=np.int64)
 
-    @staticmethod
-    def _keys(text: str) -> list[str]:
-        """The pieces of a text, each without its leading space; one without any gets one as a mark."""
+    def _keys(self, text: str) -> list[str]:
+        """The pieces of a text, each without its leading space; one without any gets one as a mark.
+
+        What the tokenizer doesn't tell apart is made equal first, so that fewer pieces differ.
+        """
+        if self.ignores_case:
+            text = text.encode().lower().decode()  # ASCII letters only
+        if self.ignores_lines:
+            text = text.replace("\n", " ")
         if _INEXACT.search(text):
             return [p[1:] if p[0] == " " and p[1:2] != " " else " " + p for p in _CUT.split(text) if p]
         keys = text.split(" ")
@@ -62,6 +75,19 @@ class WordEncoder:
             return keys
         return keys[1:]  # an empty text, or one that begins with a space
 
+    def _encoded(self, keys: list[str]) -> list[list[int]]:
+        """The ids of pieces. A plain word goes straight to the tokenizer's merges, as it is split no further."""
+        merged = self.tokenizer.model.tokenize
+        found = [
+            [t.id for part in (self.space + word[1], word[2]) if part for t in merged(part)] if (word := _WORD.fullmatch(k)) else None
+            for k in keys
+        ]
+        others = [i for i, f in enumerate(found) if f is None]
+        texts = [k[1:] if (k := keys[i])[:1] == " " else " " + k for i in others]
+        for i, encoding in zip(others, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            found[i] = encoding.ids
+        return found
+
     def _joined(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and where each piece ends."""
         if len(self.numbers) > PIECES_KEPT:
@@ -70,8 +96,7 @@ class WordEncoder:
         at = np.fromiter(map(self.numbers.__getitem__, keys), dtype=np.int64, count=len(keys))
         if len(self.numbers) > known:
             new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
-            texts = [k[1:] if k[:1] == " " else " " + k for k in new]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found = self._encoded(new)
             self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), dtype=np.int32))
             self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(f) for f in found]))
         starts, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
