@@ -151,4 +151,5 @@ def uncontaminated(
     whole = F.struct(*docs.columns).alias("row")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), whole)
     judged = _judged(texts, _items(benchmark, item_col, item_text_col), window, least_share)
-    return judged.where(~F.col("contaminated")).select("row.*")
+    # saved, as a filter on top would have Spark split the text again for each compared window
+    return saved(judged.select("row", "contaminated"), "judged").where(~F.col("contaminated")).select("row.*")
