@@ -100,7 +100,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 ROW = (
-    "id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    "id bigint, n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
     "near_edited double, near_next double"
 )
 
@@ -115,11 +115,11 @@ def _compared(rows: list[tuple[int, str]], following: list[str]) -> Iterator[tup
     after = own[1:] if shared else fingerprints(following)
     own, new = own[: len(texts)], fingerprints(edited)
     for (i, t), e, a, b, near, far in zip(rows, edited, own, new, likeness(own, new).tolist(), likeness(own, after).tolist()):
-        yield i, len(t), hashlib.sha256(e.encode()).hexdigest(), a.tobytes().hex(), b.tobytes().hex(), near, far
+        yield i, len(t), hashlib.sha256(e.encode()).digest(), a.tobytes(), b.tobytes(), near, far
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    kinds = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "int": pa.int32(), "boolean": pa.bool_()}
+    kinds = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64(), "int": pa.int32(), "boolean": pa.bool_()}
     names, types = zip(*(c.split() for c in schema.split(", ")))
     columns = zip(*rows) if rows else [[]] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(columns, types)], list(names))
@@ -192,10 +192,9 @@ def near_classes(prints: DataFrame, least: float = 0.8, value: str = "fingerprin
     """Per distinct fingerprint ``near_class``, the smallest id reachable over pairs that agree in at
     least ``least`` of their places. Pairs are compared where a whole band agrees."""
     distinct = saved(prints.groupBy(value).agg(F.min(id_col).alias("node")), "prints")
-    digits = 2 * BAND
-    bands = F.array(*[F.xxhash64(F.lit(b), F.substring(value, b * digits + 1, digits)) for b in range(SLOTS // BAND)])
+    bands = F.array(*[F.xxhash64(F.lit(b), F.substring(value, b * BAND + 1, BAND)) for b in range(SLOTS // BAND)])
     keys = distinct.where("node is not null").select(F.explode(bands).alias("key"), "node")
     shared = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
-    rows = keys.join(shared, "key", "left_semi").join(distinct.select("node", F.unhex(value).alias("value")), "node")
+    rows = keys.join(shared, "key", "left_semi").join(distinct.select("node", F.col(value).alias("value")), "node")
     found = components(forest_links(rows.select("key", "node", "value"), lambda v, s: _near_pairs(v, s, least)))
     return distinct.join(found, "node", "left").select(value, F.coalesce("root", "node").alias("near_class"))

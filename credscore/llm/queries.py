@@ -77,8 +77,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's edit fingerprint, compared with those of an edited text and of the next document,
     and the class of documents that it is near to."""
-    found = saved(edit_fingerprint.with_edits(table(spark, folder, "documents")), "edits")
-    return found.join(edit_fingerprint.near_classes(found), "fingerprint").select(F.col("id").alias("doc_id"), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "near_class")
+    found = edit_fingerprint.with_edits(table(spark, folder, "documents"))
+    digits = [F.lower(F.hex(c)).alias(c) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")]
+    return found.join(edit_fingerprint.near_classes(found), "fingerprint").select(
+        F.col("id").alias("doc_id"), "n_chars", *digits, "near_edited", "near_next", "near_class"
+    )
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
