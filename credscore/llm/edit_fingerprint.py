@@ -64,14 +64,14 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     """A row of SLOTS bytes for each text; an empty text has zeros."""
     stay, records = _randomness()
     lengths = np.array([len(t) for t in texts], dtype=np.int64)
-    codes = np.frombuffer("".join(texts).encode("utf-32-le") + bytes(8), dtype="<u4")
+    codes = np.frombuffer("".join(t + "\0\0" for t in texts).encode("utf-32-le") + bytes(8), dtype="<u4")
     classes = (codes * np.uint32(2654435761) >> np.uint32(24)).astype(np.uint8)
     # what is written is the character with the two after it
     written = codes[:-2] * np.uint32(2246822519) ^ codes[1:-1] * np.uint32(3266489917) ^ codes[2:] * np.uint32(668265263)
     written = ((written ^ written >> np.uint32(15)) * np.uint32(2654435761) >> np.uint32(24)).astype(np.uint8)
     blocks = -(-lengths // BLOCK)
     first_block = np.cumsum(blocks) - blocks
-    begins = np.cumsum(lengths) - lengths
+    begins = np.cumsum(lengths + 2) - lengths - 2  # two characters apart, so that no text sees the next
     within = np.arange(blocks.sum()) - np.repeat(first_block, blocks)
     block_begins = np.repeat(begins, blocks) + within * BLOCK
     block_chars = np.minimum(np.repeat(lengths, blocks) - within * BLOCK, BLOCK)
