@@ -13,7 +13,7 @@ from credscore.plans.rating import AS_OF, rating, run_rating
 from credscore.presets import STANDARD
 from credscore.schemas import FILER_KEY, FILING_ID, KEY, PERIOD_END, RECEIVED_AT
 from credscore.session import shared_path
-from credscore.sinks.tables import merge_by_key, read_bucketed, write_bucketed
+from credscore.sinks.tables import add_batch, next_batch, read_keyed, start_keyed
 from credscore.sources.tables import Inputs
 
 POINT_IN_TIME = "2024-01-01T00:00:00Z"
@@ -61,23 +61,22 @@ def update_rating(spark: SparkSession, inputs: Inputs, table: str, cutoff: str,
     """Merge into ``table`` (rated with filings received up to ``cutoff``) the companies whose
     latest filing changed with the filings received after it."""
     cut = F.lit(cutoff).cast("timestamp")
-    old = Inputs(inputs.register, inputs.micro.where(F.col(RECEIVED_AT) <= cut), inputs.other.where(F.col(RECEIVED_AT) <= cut))
+    old = inputs.received_until(cutoff)
     late_micro = inputs.micro.where(F.col(RECEIVED_AT) > cut)
     late_other = inputs.other.where(F.col(RECEIVED_AT) > cut)
     changed = changed_filers(old.micro, late_micro).unionByName(changed_filers(old.other, late_other)).distinct()
     rows = score_rows(inputs, STANDARD, as_of, only=changed)
-    merge_by_key(spark, company_points(rows, STANDARD).select(KEY, "points"), table, KEY)
+    add_batch(company_points(rows, STANDARD).select(KEY, "points"), table, next_batch(spark, table))
 
 
 def rating_upsert_new_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the rating as of the cutoff, then bring it up to date by merging changed companies."""
     table = shared_path(spark, "tables", "rating_upsert")
     inputs = Inputs.from_folder(spark, folder)
-    cut = F.lit(UPSERT_CUTOFF).cast("timestamp")
-    early = Inputs(inputs.register, inputs.micro.where(F.col(RECEIVED_AT) <= cut), inputs.other.where(F.col(RECEIVED_AT) <= cut))
-    write_bucketed(rating(early, STANDARD, AS_OF), table, KEY)
+    early = rating(inputs.received_until(UPSERT_CUTOFF), STANDARD, AS_OF)
+    start_keyed(early, table)
     update_rating(spark, inputs, table, UPSERT_CUTOFF, AS_OF)
-    return read_bucketed(spark, table)
+    return read_keyed(spark, table, early.schema, [KEY])
 
 
 def final_rating_rerun(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,7 +52,7 @@ def register_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_register_numbers(spark: SparkSession, folder: str) -> DataFrame:
     register = Inputs.from_folder(spark, folder).register.select(*REGISTER_COLUMNS)
-    per_row = register.repartition(KEY).groupBy(*REGISTER_COLUMNS).agg(F.count(F.lit(1)).alias("raw"))
+    per_row = register.groupBy(*REGISTER_COLUMNS).agg(F.count(F.lit(1)).alias("raw"))
     return (
         per_row.groupBy(KEY)
         .agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("raw").alias("raw_rows"))
@@ -95,15 +95,14 @@ def filing_amount_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def orphans(filings: DataFrame, table: str, numbers: DataFrame) -> DataFrame:
     """Filings with no number or an unregistered one, once per filing.
 
-    The anti join comes first; its output is partitioned by number, which already groups the
-    copies of a filing, so removing them needs no second shuffle.
+    Copies are removed before the join: nothing then needs a number's rows together after it, and
+    adaptive execution can split the partition of a number with many filings.
     """
-    one = filings.select(F.lit(table).alias("source_table"), FILING_ID, FILER_KEY)
-    missing = one.where(F.col(FILER_KEY).isNull()).distinct().withColumn("reason", F.lit("null_number"))
+    one = filings.select(F.lit(table).alias("source_table"), FILING_ID, FILER_KEY).distinct()
+    missing = one.where(F.col(FILER_KEY).isNull()).withColumn("reason", F.lit("null_number"))
     unknown = (
         one.where(F.col(FILER_KEY).isNotNull())
         .join(numbers, one[FILER_KEY] == numbers[KEY], "left_anti")
-        .distinct()
         .withColumn("reason", F.lit("not_registered"))
     )
     return missing.unionByName(unknown)
@@ -111,7 +110,7 @@ def orphans(filings: DataFrame, table: str, numbers: DataFrame) -> DataFrame:
 
 def orphan_filings(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs.from_folder(spark, folder)
-    numbers = inputs.register.select(KEY).distinct()
+    numbers = inputs.register.select(KEY)
     return orphans(inputs.micro, MICRO_TABLE, numbers).unionByName(orphans(inputs.other, OTHER_TABLE, numbers))
 
 
@@ -136,7 +135,9 @@ def stale_filers(inputs: Inputs, as_of: str | dt.date | None = AS_OF, months: in
         .agg(F.max(PERIOD_END).alias("last_enddate"))
     )
     numbers = inputs.register.select(KEY).distinct()
-    age = (F.year(day) * 12 + F.month(day)) - (F.year("last_enddate") * 12 + F.month("last_enddate"))
+    # a month has passed when its day of the month is reached
+    age = (F.year(day) - F.year("last_enddate")) * 12 + F.month(day) - F.month("last_enddate")
+    age = age - (F.dayofmonth(day) < F.dayofmonth("last_enddate")).cast("int")
     return (
         numbers.join(last, numbers[KEY] == last[FILER_KEY])
         .select(KEY, "last_enddate", age.cast("int").alias("months_old"))

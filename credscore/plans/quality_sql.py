@@ -97,6 +97,6 @@ STALE_LATEST_FILINGS_SQL = """WITH last AS (
   GROUP BY registrationnumber),
 numbers AS (SELECT DISTINCT companynumber FROM company_register)
 SELECT n.companynumber, l.last_enddate,
-  CAST((2026 * 12 + 1) - (year(l.last_enddate) * 12 + month(l.last_enddate)) AS INTEGER) AS months_old
+  CAST(datesub('month', l.last_enddate, DATE '2026-01-01') AS INTEGER) AS months_old
 FROM numbers n JOIN last l ON n.companynumber = l.registrationnumber
-WHERE (2026 * 12 + 1) - (year(l.last_enddate) * 12 + month(l.last_enddate)) > 18"""
+WHERE datesub('month', l.last_enddate, DATE '2026-01-01') > 18"""

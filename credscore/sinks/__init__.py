@@ -1,22 +1,15 @@
-"""Sinks: whole-table overwrites, keyed merges and CSV export."""
+"""Sinks: whole-table overwrites, keyed tables that grow by batches, and CSV export."""
 
 from credscore.sinks.csv_export import export_csv, read_csv_export
-from credscore.sinks.tables import (
-    BUCKET,
-    merge_by_key,
-    overwrite_table,
-    read_bucketed,
-    table_exists,
-    write_bucketed,
-)
+from credscore.sinks.tables import add_batch, compact, overwrite_table, read_keyed, start_keyed, table_exists
 
 __all__ = [
-    "BUCKET",
+    "add_batch",
+    "compact",
     "export_csv",
-    "merge_by_key",
     "overwrite_table",
-    "read_bucketed",
     "read_csv_export",
+    "read_keyed",
+    "start_keyed",
     "table_exists",
-    "write_bucketed",
 ]

@@ -37,6 +37,7 @@ _READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    "enforceSchema": "false",  # the header must name the expected columns
 }
 
 

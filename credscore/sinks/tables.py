@@ -1,21 +1,22 @@
-"""Publishing tables: whole overwrites, and merges by key that rewrite only what changed.
+"""Publishing tables: whole overwrites, and keyed tables that grow by batches.
 
-A merged table is parquet partitioned by a hash bucket of its key. A merge reads only the buckets
-its updates touch, replaces the rows of updated keys, and overwrites exactly those bucket folders
-with Spark's dynamic partition overwrite. Rerunning a merge with the same updates leaves the same
-table, which makes merges safe to repeat after a failure.
+A keyed table is a folder of a base and of batches of newer rows, each in a folder of its own. A reader
+takes the newest finished base, the finished batches after it, and of every key the newest row. No
+folder is replaced by a later batch: a write that stops halfway leaves the table as it was, and writing
+the batch again replaces only what that batch had left. ``compact`` gathers everything into a new
+base, which counts from the moment it is finished.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from credscore.session import checkpoint_root
-
-BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 64
+BASE = "table_base"
+BATCH = "table_batch"
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -27,27 +28,6 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
-def bucket_of(key: str | Column, buckets: int) -> Column:
-    k = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
-
-
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Overwrite ``path`` with ``df`` partitioned by the hash bucket of ``key``."""
-    (
-        df.withColumn(BUCKET, bucket_of(key, buckets))
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """A bucketed table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system its scheme names."""
     jvm = spark.sparkContext._jvm
@@ -60,36 +40,62 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def reset_bucketed(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Overwrite ``path`` with an empty bucketed table of ``schema``."""
-    write_bucketed(spark.createDataFrame([], schema), path, schema.fieldNames()[0])
-
-
-def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert ``updates`` (at most one row per ``key``) into the bucketed table at ``path``.
-
-    Rows of keys absent from ``updates`` keep their values; no row is deleted. Only touched
-    buckets are read and rewritten. Both inputs are checkpointed first so that the write does not
-    read the files it replaces.
-    """
-    checkpoint_root(spark)
-    staged = updates.withColumn(BUCKET, bucket_of(key, buckets)).checkpoint(eager=True)
-    if not table_exists(spark, path):
-        write_bucketed(staged.drop(BUCKET), path, key, buckets)
-        return
-    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]  # at most `buckets` values
-    if not touched:
-        return
-    current = spark.read.schema(staged.schema).parquet(path).where(F.col(BUCKET).isin(touched))
-    merged = (
-        current.join(staged.select(key), key, "left_anti")
-        .unionByName(staged.select(*current.columns))
-        .checkpoint(eager=True)
-    )
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on whatever file system its scheme names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def start_keyed(df: DataFrame, path: str) -> None:
+    """Replace whatever is at ``path`` by a keyed table that holds ``df``."""
+    df.withColumn(BASE, F.lit(0)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BASE).parquet(path)
+
+
+def add_batch(df: DataFrame, path: str, number: int) -> None:
+    """Add ``df`` (one row per key) as batch ``number`` (from 1); its rows take the place of older ones."""
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={number}")
+
+
+def _finished(spark: SparkSession, path: str) -> tuple[int | None, list[int]]:
+    """The newest finished base, and the finished batches after it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    numbers: dict[str, list[int]] = {BASE: [], BATCH: []}
+    for name in names:
+        kind, _, number = name.partition("=")
+        # the first base is written with the table as a whole, and is finished with it
+        if kind in numbers and table_exists(spark, path if name == f"{BASE}=0" else f"{path}/{name}"):
+            numbers[kind].append(int(number))
+    base = max(numbers[BASE], default=None)
+    return base, sorted(n for n in numbers[BATCH] if n > (base or 0))
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key."""
+    base, batches = _finished(spark, path)
+    parts = [] if base is None else [spark.read.schema(schema).parquet(f"{path}/{BASE}={base}").withColumn(BATCH, F.lit(base))]
+    if batches:
+        numbered = T.StructType([*schema.fields, T.StructField(BATCH, T.IntegerType())])
+        parts.append(spark.read.schema(numbered).option("basePath", path).parquet(*[f"{path}/{BATCH}={n}" for n in batches]))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if len(batches) + (base is not None) == 1:
+        return rows.select(*schema.fieldNames())
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*schema.fieldNames()), BATCH).alias("newest"))
+    return newest.select("newest.*")
+
+
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The number after those of all finished batches."""
+    base, batches = _finished(spark, path)
+    return max([base or 0, *batches]) + 1
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> None:
+    """Write the newest rows as a new base. Older folders stay until their owner removes them."""
+    number = next_batch(spark, path) - 1
+    if number:
+        read_keyed(spark, path, schema, keys).write.mode("overwrite").parquet(f"{path}/{BASE}={number}")

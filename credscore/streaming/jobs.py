@@ -3,10 +3,10 @@
 Filings arrive as files in any order and in batches of any size. Each job keeps its running state
 (the latest filing per filer, as ``max(struct(enddate, filing_id, ...))``) in Spark's state store,
 so a late filing for an older period never displaces a later one and a repeated row changes
-nothing. Every micro-batch merges the rows of the keys it changed into a table bucketed by key
-(``credscore.sinks.tables.merge_by_key``); a merge is idempotent, so a batch replayed after a
-restart from the checkpoint rewrites the same rows. Progress lives in the checkpoint folder given
-by the caller, which on a cluster is on shared storage.
+nothing. Every micro-batch writes the rows of the keys it changed to a folder of its own in a keyed
+table (``credscore.sinks.tables``); a batch replayed after a restart replaces that folder with the
+same rows. Progress lives in the checkpoint folder given by the caller, which on a cluster is on
+shared storage.
 
 For large state, run the session with the RocksDB state store provider.
 """
@@ -14,11 +14,11 @@ For large state, run the session with the RocksDB state store provider.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from credscore.operators.latest import dated
@@ -27,32 +27,29 @@ from credscore.operators.scoring import company_points, score_rows
 from credscore.plans.quality import unreadable_amounts
 from credscore.presets import STANDARD
 from credscore.schemas import FILER_KEY, FILING_ID, KEY, MICRO_TABLE, OTHER_TABLE, PERIOD_END, SCHEMAS
-from credscore.sinks.tables import (
-    BUCKET,
-    DEFAULT_BUCKETS,
-    bucket_of,
-    merge_by_key,
-    path_exists,
-    read_bucketed,
-    reset_bucketed,
-    table_exists,
-    write_bucketed,
-)
-from credscore.session import checkpoint_root, shared_path
+from credscore.sinks.tables import add_batch, is_file, overwrite_table, path_exists, read_keyed, start_keyed, table_exists
+from credscore.session import shared_path
 from credscore.sources.tables import Inputs
 
 _LATEST = "_latest"
 
+RATING = T.StructType([T.StructField(KEY, T.StringType()), T.StructField("points", T.LongType())])
+QUARANTINE_KEYS = ["source_table", FILING_ID, "amount_column"]
+QUARANTINE = T.StructType([
+    T.StructField("source_table", T.StringType()), T.StructField(FILING_ID, T.LongType()),
+    T.StructField("amount_column", T.StringType()), T.StructField("value", T.StringType()),
+])
+
 
 def run_folder(spark: SparkSession, name: str, work: str | None) -> str:
     """``work`` when given (to resume a stream), else a new folder for a fresh run."""
     return work or shared_path(spark, "streams", name, uuid.uuid4().hex)
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders and globs as they are, a single file as a
     one-file glob (the source lists folders, not files)."""
-    if any(ch in path for ch in "*?[{") or not os.path.isfile(path):
+    if any(ch in path for ch in "*?[{") or not is_file(spark, path):
         return path
     return f"{path[:-1]}[{path[-1]}]"
 
@@ -64,7 +61,7 @@ def filing_stream(
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
@@ -95,24 +92,22 @@ def keep_latest_filing(
     """Keep ``output`` holding each filer's latest filing of ``table`` as files arrive at ``source``."""
     cols = SCHEMAS[table].fieldNames()
     if not path_exists(spark, f"{checkpoint}/commits"):
-        reset_bucketed(spark, output, SCHEMAS[table])
+        start_keyed(spark.createDataFrame([], SCHEMAS[table]), output)
     state = latest_state(filing_stream(spark, source, table, files_per_batch), [F.col(c) for c in cols if c != FILER_KEY])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(FILER_KEY, *[F.col(f"{_LATEST}.{c}").alias(c) for c in cols if c != FILER_KEY])
-        merge_by_key(batch.sparkSession, rows.select(*cols), output, FILER_KEY)
+        add_batch(rows.select(*cols), output, batch_id + 1)
 
     return _run(state.writeStream.outputMode("update").foreachBatch(merge), checkpoint, once)
 
 
 def streaming_latest_filing(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Run the latest-micro-filing stream over the micro table in ``folder`` (one file per batch)."""
+    """Run the latest-micro-filing stream over the micro table in ``folder``."""
     work = run_folder(spark, "latest_micro_filing", work)
     output = f"{work}/latest_micro_filing"
-    keep_latest_filing(spark, f"{folder}/micro_filings.parquet", output, f"{work}/latest_micro_filing_progress",
-                       files_per_batch=1)
-    cols = SCHEMAS[MICRO_TABLE].fieldNames()
-    return read_bucketed(spark, output).select(*cols)
+    keep_latest_filing(spark, f"{folder}/micro_filings.parquet", output, f"{work}/latest_micro_filing_progress")
+    return read_keyed(spark, output, SCHEMAS[MICRO_TABLE], [FILER_KEY])
 
 
 def _financial_state(micro: DataFrame, other: DataFrame, rules: RuleSet) -> DataFrame:
@@ -144,14 +139,13 @@ def _financial_points(rules: RuleSet) -> Column:
 
 
 def _register_attributes(spark: SparkSession, register: DataFrame, rules: RuleSet, as_of, path: str) -> DataFrame:
-    """Per company: summed attribute points and number of distinct register rows, written bucketed
-    by company number so each batch reads only the buckets it touches."""
+    """Per company: summed attribute points and number of distinct register rows, written to ``path``."""
     attributes = RuleSet(rules.attributes, ())
     inputs = Inputs(register, register.limit(0), register.limit(0))
     per_company = company_points(score_rows(inputs, attributes, as_of), attributes).select(
         KEY, F.col("attribute_points"), F.col("profile_rows").alias("register_rows")
     )
-    write_bucketed(per_company, path, KEY)
+    overwrite_table(per_company, path)
     return spark.read.parquet(path)
 
 
@@ -187,8 +181,8 @@ def keep_rating(
         points = fin if financial_only else F.col("attribute_points") + fin
         return companies.select(KEY, points.cast("long").alias("points"))
 
-    if fresh or not table_exists(spark, output):
-        write_bucketed(rated(static.drop(BUCKET), flat), output, KEY)
+    if fresh:
+        start_keyed(rated(static, flat), output)
 
     state = _financial_state(
         filing_stream(spark, micro_source, MICRO_TABLE, files_per_batch),
@@ -197,16 +191,8 @@ def keep_rating(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        checkpoint_root(s)
         updated = batch.select(F.col(FILER_KEY).alias(KEY), _financial_points(rules).alias("_fin"))
-        updated = updated.withColumn(BUCKET, bucket_of(KEY, DEFAULT_BUCKETS)).checkpoint(eager=True)
-        touched = [r[0] for r in updated.select(BUCKET).distinct().collect()]  # at most the bucket count
-        if not touched:
-            return
-        companies = s.read.parquet(attributes_path).where(F.col(BUCKET).isin(touched))
-        joined = companies.join(updated.drop(BUCKET), KEY)
-        merge_by_key(s, rated(joined, F.col("_fin")), output, KEY)
+        add_batch(rated(static.join(updated, KEY), F.col("_fin")), output, batch_id + 1)
 
     return _run(state.writeStream.outputMode("update").foreachBatch(merge), checkpoint, once)
 
@@ -216,8 +202,8 @@ def streaming_final_rating(spark: SparkSession, folder: str, work: str | None =
     output = f"{work}/rating"
     register = Inputs.from_folder(spark, folder).register
     keep_rating(spark, register, f"{folder}/micro_filings.parquet", f"{folder}/other_filings.parquet", output,
-                f"{work}/rating_progress", as_of=as_of, files_per_batch=1)
-    return read_bucketed(spark, output)
+                f"{work}/rating_progress", as_of=as_of)
+    return read_keyed(spark, output, RATING, [KEY])
 
 
 def streaming_financial_subtotal(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -225,8 +211,8 @@ def streaming_financial_subtotal(spark: SparkSession, folder: str, work: str | N
     output = f"{work}/financial"
     register = Inputs.from_folder(spark, folder).register
     keep_rating(spark, register, f"{folder}/micro_filings.parquet", f"{folder}/other_filings.parquet", output,
-                f"{work}/financial_progress", financial_only=True, files_per_batch=1)
-    return read_bucketed(spark, output)
+                f"{work}/financial_progress", financial_only=True)
+    return read_keyed(spark, output, RATING, [KEY])
 
 
 def keep_quarantine(
@@ -238,21 +224,26 @@ def keep_quarantine(
     files_per_batch: int | None = None,
     once: bool = True,
 ) -> StreamingQuery:
-    """Append unreadable amounts to ``output`` as filings stream in, each (filing, column) once.
+    """Keep ``output`` holding the unreadable amounts as filings stream in, each (filing, column) once.
 
-    Deduplication state keeps the quarantined keys seen; the parquet file sink commits each batch
-    exactly once through its metadata log, so a restart neither loses nor repeats rows.
+    No state is kept: a filing that arrives again gives the same key, of which readers take one row.
     """
+    if not path_exists(spark, f"{checkpoint}/commits"):
+        start_keyed(spark.createDataFrame([], QUARANTINE), output)
     rows = unreadable_amounts(filing_stream(spark, micro_source, MICRO_TABLE, files_per_batch), MICRO_TABLE)
     rows = rows.unionByName(
         unreadable_amounts(filing_stream(spark, other_source, OTHER_TABLE, files_per_batch), OTHER_TABLE)
-    ).dropDuplicates(["source_table", FILING_ID, "amount_column"])
-    return _run(rows.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint, once)
+    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_batch(batch.distinct(), output, batch_id + 1)
+
+    return _run(rows.writeStream.outputMode("append").foreachBatch(add), checkpoint, once)
 
 
 def streaming_amount_quarantine(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     work = run_folder(spark, "quarantine", work)
     output = f"{work}/quarantine"
     keep_quarantine(spark, f"{folder}/micro_filings.parquet", f"{folder}/other_filings.parquet", output,
-                    f"{work}/quarantine_progress", files_per_batch=1)
-    return spark.read.parquet(output)
+                    f"{work}/quarantine_progress")
+    return read_keyed(spark, output, QUARANTINE, QUARANTINE_KEYS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from credscore.plans.rating import AS_OF, rating, run_rating
 from credscore.presets import STANDARD
 from credscore.sinks.csv_export import export_csv, read_csv_export
-from credscore.sinks.tables import merge_by_key, overwrite_table, read_bucketed, write_bucketed
+from credscore.sinks.tables import add_batch, compact, next_batch, overwrite_table, read_keyed, start_keyed
 from credscore.sources.tables import Inputs
 
 from oracle import rows_of
@@ -29,15 +29,40 @@ def test_rerun_after_a_failed_write_leaves_one_clean_table(spark, data_root, tmp
     assert sorted(rows_of(got)) == expected
 
 
-def test_merge_replaces_updated_keys_and_keeps_the_rest(spark, tmp_path):
+def test_batches_replace_their_keys_and_survive_a_stop(spark, tmp_path):
     path = str(tmp_path / "table")
-    write_bucketed(spark.createDataFrame([(f"K{i}", i) for i in range(200)], "k string, v long"), path, "k", buckets=8)
-    updates = spark.createDataFrame([("K1", 1000), ("K150", 1500), ("NEW", 7)], "k string, v long")
-    merge_by_key(spark, updates, path, "k", buckets=8)
-    merge_by_key(spark, updates, path, "k", buckets=8)
-    got = dict(rows_of(read_bucketed(spark, path)))
-    assert len(got) == 201
-    assert got["K1"] == 1000 and got["K150"] == 1500 and got["NEW"] == 7 and got["K2"] == 2
+    made = lambda rows: spark.createDataFrame(rows, "k string, v long")
+    table = lambda: dict(rows_of(read_keyed(spark, path, made([]).schema, ["k"])))
+    start_keyed(made([("OLD", 1)]), path)
+    add_batch(made([("OLD", 2)]), path, 5)
+    start_keyed(made([(f"K{i}", i) for i in range(200)]), path)
+    expected = {f"K{i}": i for i in range(200)}
+    assert table() == expected
+    updates = made([("K1", 1000), ("K150", 1500), ("NEW", 7)])
+    stopped = updates.repartition(3, "k").withColumn("v", F.when(F.col("k") == "NEW", F.raise_error("stopped")).otherwise(F.col("v")))
+    with pytest.raises(Exception):
+        add_batch(stopped, path, 1)
+    (tmp_path / "table" / "table_batch=1").mkdir(exist_ok=True)
+    overwrite_table(updates, str(tmp_path / "other"))
+    part = next((tmp_path / "other").glob("part-*"))
+    (tmp_path / "table" / "table_batch=1" / part.name).write_bytes(part.read_bytes())  # as a stop halfway leaves it
+    assert table() == expected
+    add_batch(updates, path, 1)
+    expected |= {"K1": 1000, "K150": 1500, "NEW": 7}
+    assert table() == expected
+    add_batch(updates, path, 1)
+    compact(spark, path, made([]).schema, ["k"])
+    assert table() == expected and next_batch(spark, path) == 2
+    add_batch(made([("K1", 1)]), path, 2)
+    assert table() == expected | {"K1": 1}
+    start_keyed(made([]), path)
+    assert table() == {}
+
+
+def test_export_with_another_header_is_refused(spark, tmp_path):
+    export_csv(spark.createDataFrame([("a", "b")], "k string, w string"), str(tmp_path / "export"))
+    with pytest.raises(Exception):
+        read_csv_export(spark, str(tmp_path / "export"), ["k", "v"]).collect()
 
 
 def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
@@ -53,30 +78,13 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
         assert f.readline() == "k,v\n"
 
 
-def test_incremental_update_rewrites_only_touched_buckets(spark, data_root, tmp_path):
-    import os
-
-    from pyspark.sql import functions as F
+def test_incremental_update_equals_a_new_rating(spark, data_root, tmp_path):
+    from credscore.plans.history import UPSERT_CUTOFF, update_rating
 
-    from credscore.plans.history import UPSERT_CUTOFF, changed_filers, update_rating
-    from credscore.sinks.tables import BUCKET, DEFAULT_BUCKETS, bucket_of
-
-    folder = f"{data_root}/sf0.001"
-    inputs = Inputs.from_folder(spark, folder)
-    cut = F.lit(UPSERT_CUTOFF).cast("timestamp")
-    early = Inputs(inputs.register, inputs.micro.where(F.col("filed_at") <= cut), inputs.other.where(F.col("filed_at") <= cut))
+    inputs = Inputs.from_folder(spark, f"{data_root}/sf0.001")
     table = str(tmp_path / "rating")
-    write_bucketed(rating(early, STANDARD, AS_OF), table, "companynumber")
-
-    def files() -> dict[str, list[str]]:
-        return {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith(BUCKET)}
-
-    before = files()
-    late_micro, late_other = inputs.micro.where(F.col("filed_at") > cut), inputs.other.where(F.col("filed_at") > cut)
-    changed = changed_filers(early.micro, late_micro).unionByName(changed_filers(early.other, late_other))
-    touched = {f"{BUCKET}={r[0]}" for r in changed.select(bucket_of("companynumber", DEFAULT_BUCKETS)).distinct().collect()}
+    early = rating(inputs.received_until(UPSERT_CUTOFF), STANDARD, AS_OF)
+    start_keyed(early, table)
     update_rating(spark, inputs, table, UPSERT_CUTOFF, AS_OF)
-    after = files()
-    untouched = [d for d in before if d not in touched]
-    assert untouched and all(before[d] == after[d] for d in untouched)
-    assert sorted(rows_of(read_bucketed(spark, table))) == sorted(rows_of(rating(inputs, STANDARD, AS_OF)))
+    got = read_keyed(spark, table, early.schema, ["companynumber"])
+    assert sorted(rows_of(got)) == sorted(rows_of(rating(inputs, STANDARD, AS_OF)))

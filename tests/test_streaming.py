@@ -12,9 +12,10 @@ from credscore.plans.quality import amount_quarantine
 from credscore.plans.rating import AS_OF, rating
 from credscore.presets import STANDARD
 from credscore.schemas import MICRO_TABLE
-from credscore.sinks.tables import read_bucketed
+from credscore.sinks.tables import read_keyed
 from credscore.sources.tables import Inputs
 from credscore.streaming import keep_latest_filing, keep_quarantine, keep_rating
+from credscore.streaming.jobs import QUARANTINE, QUARANTINE_KEYS, RATING
 
 from oracle import rows_of
 
@@ -42,7 +43,7 @@ def test_latest_filing_stream_survives_a_restart(spark, data_root, tmp_path):
         shutil.copy(tmp_path / "all" / n, os.path.join(arriving, n))
     keep_latest_filing(spark, arriving, out, progress, files_per_batch=2)
     expected = latest_filing(inputs.micro, MICRO_TABLE)
-    got = read_bucketed(spark, out).select(*expected.columns)
+    got = read_keyed(spark, out, expected.schema, ["registrationnumber"])
     assert sorted(rows_of(got)) == sorted(rows_of(expected))
 
 
@@ -54,7 +55,7 @@ def test_rating_stream_equals_batch_rating(spark, data_root, tmp_path):
     keep_rating(spark, inputs.register, str(tmp_path / "micro"), str(tmp_path / "other"), out,
                 str(tmp_path / "progress"), as_of=AS_OF, files_per_batch=1)
     expected = rating(inputs, STANDARD, AS_OF)
-    assert sorted(rows_of(read_bucketed(spark, out))) == sorted(rows_of(expected))
+    assert sorted(rows_of(read_keyed(spark, out, RATING, ["companynumber"]))) == sorted(rows_of(expected))
 
 
 def test_quarantine_stream_holds_each_amount_once(spark, data_root, tmp_path):
@@ -64,7 +65,7 @@ def test_quarantine_stream_holds_each_amount_once(spark, data_root, tmp_path):
     out, progress = str(tmp_path / "quarantine"), str(tmp_path / "progress")
     keep_quarantine(spark, str(tmp_path / "micro"), str(tmp_path / "other"), out, progress, files_per_batch=1)
     keep_quarantine(spark, str(tmp_path / "micro"), str(tmp_path / "other"), out, progress, files_per_batch=1)
-    got = spark.read.parquet(out)
+    got = read_keyed(spark, out, QUARANTINE, QUARANTINE_KEYS)
     assert sorted(rows_of(got)) == sorted(rows_of(amount_quarantine(inputs).select(*got.columns)))
 
 
@@ -85,4 +86,4 @@ def test_rating_stream_resumes_from_saved_progress(spark, data_root, tmp_path):
     for n in other_files:
         shutil.copy(tmp_path / "all_other" / n, other / n)
     keep_rating(spark, inputs.register, str(micro), str(other), out, progress, as_of=AS_OF, files_per_batch=1)
-    assert sorted(rows_of(read_bucketed(spark, out))) == sorted(rows_of(rating(inputs, STANDARD, AS_OF)))
+    assert sorted(rows_of(read_keyed(spark, out, RATING, ["companynumber"]))) == sorted(rows_of(rating(inputs, STANDARD, AS_OF)))
