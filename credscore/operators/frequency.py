@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credscore.operators.rules import FrequencyRule
-from credscore.operators.sizing import BROADCAST_LIMIT_ROWS, checked_broadcast
+from credscore.operators.sizing import checked_broadcast
 
 
 def half_up_percent(n: Column, top: Column) -> Column:
@@ -64,11 +64,11 @@ def attach_frequencies(
     rules: Sequence[FrequencyRule],
     source: DataFrame | None = None,
     weight: Column | None = None,
-    broadcast_limit: int = BROADCAST_LIMIT_ROWS,
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """Add ``pct_<rule>`` to ``rows`` for every frequency rule, counting over ``source``.
 
-    The frequency table is checkpointed (it is small and read once per rule); its row count then
+    The frequency table is checkpointed (it is small and read once per rule); its size then
     decides between a broadcast and a shuffled join.
     """
     if not rules:

@@ -292,9 +292,11 @@ def financial_rules_from_rows(rows: Iterable) -> tuple[FinancialRule, ...]:
     rules: list[FinancialRule] = []
     for r in rows:
         name = str(r["rule_id"])
-        if r["family"] == "trend":
-            if r["previous_column"] is None:
-                raise RuleError(f"trend rule {name} has no previous_column")
+        if r["family"] == "trend" and r["previous_column"] is None:
+            # the previous amount is never known, so any value scores flat
+            flat = r["points_flat"]
+            rules.append(SignRule(name, r["value_column"], flat, flat, flat, source=r["source_table"]))
+        elif r["family"] == "trend":
             rules.append(
                 TrendRule(name, r["value_column"], r["previous_column"], r["points_up"], r["points_flat"],
                           r["points_down"], source=r["source_table"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from credscore.plans.rating_sql import amount, dmy_date, profile_ctes
+from credscore.plans.rating_sql import ATTRIBUTE_SUBTOTAL_SQL, amount, dmy_date, profile_ctes
 from credscore.presets import (
     ACCOUNTS_ABRIDGED,
     ACCOUNTS_EXEMPT,
@@ -100,3 +100,8 @@ SELECT n.companynumber, l.last_enddate,
   CAST(datesub('month', l.last_enddate, DATE '2026-01-01') AS INTEGER) AS months_old
 FROM numbers n JOIN last l ON n.companynumber = l.registrationnumber
 WHERE datesub('month', l.last_enddate, DATE '2026-01-01') > 18"""
+
+RULE_SET_RATING_SQL = f"""SELECT a.companynumber, CAST(a.points + coalesce(c.points, 0) AS BIGINT) AS points
+FROM ({ATTRIBUTE_SUBTOTAL_SQL}) a
+LEFT JOIN (SELECT companynumber, sum(points) AS points FROM ({CUSTOM_RULE_SET_SQL}) GROUP BY companynumber) c
+  ON a.companynumber = c.companynumber"""

@@ -18,17 +18,14 @@ from credscore.operators.rules import RuleSet, financial_rules_from_rows
 from credscore.operators.scoring import breakdown, company_points, score_rows
 from credscore.functions.dates import as_of_sql
 from credscore.presets import AGE, PARITY, STANDARD
-from credscore.schemas import KEY, MICRO_STEMS, OTHER_BALANCES
+from credscore.schemas import KEY, MICRO_STEMS, MICRO_TABLE, OTHER_BALANCES, OTHER_TABLE, REGISTER_TABLE
 from credscore.session import shared_path
 from credscore.sinks.tables import overwrite_table
-from credscore.sources.tables import Inputs, read_metric_rules
+from credscore.sources.tables import Inputs, checked, read_metric_rules
 from credscore.functions.amounts import read_amount
 
 AS_OF = "2026-01-01"
 
-# Metric rule tables are configuration; more rows than this is a mistake, not a rule set.
-MAX_METRIC_RULES = 10_000
-
 
 def rating(inputs: Inputs, rules: RuleSet = STANDARD, as_of: str | dt.date | None = None, ties: bool = False) -> DataFrame:
     """(companynumber, points): one row per distinct register number."""
@@ -41,11 +38,14 @@ def run_rating(
     output: str,
     as_of: str | dt.date | None = None,
     parity: bool = False,
+    rules: RuleSet | None = None,
 ) -> DataFrame:
     """The rating job: read the three tables with declared schemas, check every rule's columns,
-    score, and overwrite the rating table at ``output`` as a whole. Returns the published table."""
+    score, and overwrite the rating table at ``output`` as a whole. Returns the published table.
+
+    ``rules`` takes the place of the standard rule set (or of the original job's, with ``parity``)."""
     inputs = Inputs.from_folder(spark, folder)
-    rules = PARITY if parity else STANDARD
+    rules = rules or (PARITY if parity else STANDARD)
     overwrite_table(rating(inputs, rules, as_of, ties=parity), output)
     return spark.read.parquet(output)
 
@@ -54,6 +54,32 @@ def final_rating(spark: SparkSession, folder: str) -> DataFrame:
     return run_rating(spark, folder, shared_path(spark, "tables", "final_rating"), as_of=AS_OF)
 
 
+def rule_set_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating with the financial rules of ``metric_rules`` in place of the standard ones."""
+    rules = STANDARD.with_financial(metric_rule_set(spark, folder).financial)
+    return run_rating(spark, folder, shared_path(spark, "tables", "rule_set_rating"), as_of=AS_OF, rules=rules)
+
+
+def rate_named_tables(
+    spark: SparkSession,
+    register: str,
+    micro: str,
+    other: str,
+    output: str,
+    as_of: str | dt.date | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """The rating job on tables addressed by name: read the inputs, and replace the table named
+    ``output`` as a whole. ``location`` is where a new rating table keeps its files, if not in the warehouse.
+
+    A missing input fails the run before the rating table is touched."""
+    names = {REGISTER_TABLE: register, MICRO_TABLE: micro, OTHER_TABLE: other}
+    inputs = Inputs(*(checked(spark.table(name), table) for table, name in names.items()))
+    writer = rating(inputs, STANDARD, as_of).write.mode("overwrite").format("parquet")
+    (writer.option("path", location) if location else writer).saveAsTable(output)
+    return spark.table(output)
+
+
 def final_rating_parity(spark: SparkSession, folder: str) -> DataFrame:
     return run_rating(spark, folder, shared_path(spark, "tables", "final_rating_parity"), as_of=AS_OF, parity=True)
 
@@ -207,13 +233,9 @@ def rating_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 def metric_rule_set(spark: SparkSession, folder: str) -> RuleSet:
     """Financial rules held as rows of ``metric_rules``, over no attribute rules.
 
-    The rule table is configuration (a few rows); it is read to the driver to become column
-    expressions, after checking it is of configuration size.
+    The rule table is configuration: each of its rows becomes a column expression.
     """
-    rows = read_metric_rules(spark, folder).limit(MAX_METRIC_RULES + 1).collect()
-    if len(rows) > MAX_METRIC_RULES:
-        raise ValueError(f"metric_rules holds more than {MAX_METRIC_RULES} rules")
-    return RuleSet((), financial_rules_from_rows(rows))
+    return RuleSet((), financial_rules_from_rows(read_metric_rules(spark, folder).collect()))
 
 
 def custom_rule_set(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,7 @@ CASES = {
     "rating_breakdown": (rating.rating_breakdown, rating_sql.RATING_BREAKDOWN_SQL),
     "final_rating": (rating.final_rating, rating_sql.FINAL_RATING_SQL),
     "final_rating_parity": (rating.final_rating_parity, rating_sql.FINAL_RATING_PARITY_SQL),
+    "rule_set_rating": (rating.rule_set_rating, quality_sql.RULE_SET_RATING_SQL),
     "custom_rule_set": (rating.custom_rule_set, quality_sql.CUSTOM_RULE_SET_SQL),
     "category_frequency": (reports.category_frequency, rating_sql.CATEGORY_FREQUENCY_SQL),
     "town_frequency": (reports.town_frequency, rating_sql.TOWN_FREQUENCY_SQL),
