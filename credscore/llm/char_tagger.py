@@ -35,7 +35,7 @@ def _new(tags: int, random: np.random.Generator) -> Tagger:
     bias = np.zeros((2, 1, 4 * HIDDEN), dtype=np.float32)
     bias[..., HIDDEN : 2 * HIDDEN] = 1  # remember by default
     return Tagger(made(2, CLASSES, 4 * HIDDEN), made(2, HIDDEN, 4 * HIDDEN), bias, made(2 * HIDDEN, tags),
-                  np.zeros(tags, dtype=np.float32), np.zeros((tags, tags), dtype=np.float32))
+                  np.zeros(tags, dtype=np.float32), np.zeros((tags, tags), dtype=np.float32))
 
 
 def _states(model: Tagger, chars: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
@@ -111,7 +111,7 @@ def _gradient(model: Tagger, chars: np.ndarray, tags: np.ndarray) -> Tagger:
         (own.reshape(-1, CLASSES).T @ by_gates[:, d].reshape(-1, 4 * HIDDEN)) for d, own in enumerate((one_hot, one_hot[::-1]))
     ]
     return Tagger(np.stack(by_input), by_recurrent, by_gates.sum(axis=(0, 2))[:, None], joined.reshape(len(flat), -1).T @ flat,
-                  flat.sum(axis=0), by_transition)
+                  flat.sum(axis=0), by_transition)
 
 
 def train(chars: np.ndarray, tags: np.ndarray, kinds: int, updates: int = 200, batch: int = 96, rate: float = 0.03, seed: int = 0) -> Tagger:

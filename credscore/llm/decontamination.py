@@ -56,7 +56,7 @@ def _anchors(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
         placed.join(rarest, ["item", "at"])
         .select("item", "word", "size", (F.col("at") - begin).alias("before"),
                 F.slice("words", begin + 1, F.col("at") + F.col("size") - begin).alias("around"))
-    )
+    )
 
 
 def _occurring(match: Column, doc_words: Column) -> Column:
@@ -92,13 +92,13 @@ def _judged(texts: DataFrame, items: DataFrame, window: int, least_share: float)
     found = F.filter(F.transform("matches", occurring), lambda m: F.size(m["windows"]) > 0)
     covered = F.flatten(F.transform(
         F.array_distinct(F.flatten(F.col("found.windows"))), lambda w: F.sequence(w["start"], w["start"] + w["size"] - 1)
-    ))
+    ))
     judged = joined.withColumn("n_words", F.size("words").cast("bigint")).withColumn("found", found).drop("words", "matches")
     judged = judged.withColumn("n_hit", F.size(F.array_distinct(covered)).cast("bigint"))
     share = F.lit(least_share) * F.col("n_words")
     return judged.withColumns({
         "found": F.array_distinct(F.col("found.item")), "contaminated": (F.col("n_hit") > 0) & (F.col("n_hit") >= share)
-    })
+    })
 
 
 def contamination(
@@ -134,7 +134,7 @@ def contamination(
         F.size(ids).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("items_sha256"),
         "contaminated",
-    )
+    )
 
 
 def uncontaminated(

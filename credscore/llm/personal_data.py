@@ -115,7 +115,7 @@ def _made_up(random: np.random.Generator) -> tuple[str | None, str]:
     return None, pick(
         year, digits(random.integers(1, 8)), f"{year}-{digits(2)}-{digits(2)}", f"{digits(2)}/{digits(2)}/{year}", f"{digits(3)}.{digits(2)}",
         "".join(random.choice(list("0123456789abcdef"), random.integers(16, 41))), f"{digits(1)}.{digits(1)}.{digits(2)}", word() + digits(3), f"{digits(2)}:{digits(2)}",
-    )
+    )
 
 
 def training_windows(texts: list[str], windows: int = TRAINING_WINDOWS, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from credscore.llm import (
     decontamination, edit_fingerprint, language, packing, personal_data, secret_scan, sharding, simhash, token_files, warc,
-)
+)
 from credscore.llm.spans import as_text, count_of, of_kinds
 from credscore.llm.storage import new_folder, saved
 

@@ -65,7 +65,7 @@ def gapless(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
     within = F.row_number().over(W.partitionBy(group, "_part").orderBy(order)) - 1
     return dealt.withColumn("_within", within).join(counts, [group, "_part"]).withColumn(
         name, F.col("_before") + F.col("_within")
-    ).drop("_part", "_before", "_within")
+    ).drop("_part", "_before", "_within")
 
 
 def text_bytes(text: Column) -> Column:
@@ -86,7 +86,7 @@ def sharded(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sha
             F.crc32(data).alias("text_crc32"), F.sha2(data, 256).alias("key"),
         ),
         "sizes",
-    )
+    )
     spark = docs.sparkSession
     groups = saved(rows.groupBy("key").agg(F.sum("size").alias("bytes")), "groups")
     total = groups.agg(F.sum("bytes")).first()[0] or 0

@@ -67,7 +67,7 @@ def parse_record(data: bytes) -> dict:
     stated = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     found = {"id": page("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
              "refers_to": page("WARC-Refers-To"), "payload_bytes": int(fields["X-Payload-Length"]),
-             "payload_digest": stated, "payload": None}
+             "payload_digest": stated, "payload": None}
     if found["record_type"] == "response":
         payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
         if digest(payload) != stated:
