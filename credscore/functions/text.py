@@ -32,3 +32,11 @@ def industry_division(name: str) -> Column:
     """The two-digit industry division as text when the code starts with two digits, else NULL."""
     c = quote(name)
     return F.expr(f"CASE WHEN {c} RLIKE '^[0-9]{{2}}' THEN substring({c}, 1, 2) END")
+
+
+def corrected_number(name: str) -> Column:
+    """A register number as it is likely meant: without outer spaces, letters upper-cased, and with the
+    leading zeros that one to seven digits lack."""
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    text = F.translate(F.trim(name), lower, lower.upper())
+    return F.when(text.rlike("^[0-9]{1,7}\\z"), F.lpad(text, 8, "0")).otherwise(text)

@@ -7,13 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credscore.functions.amounts import is_unreadable_amount
+from credscore.functions.amounts import amount_sql, is_unreadable_amount
 from credscore.functions.dates import as_of_column, read_dmy_date
 from credscore.operators.latest import dated
 from credscore.operators.profile import distinct_register
 from credscore.plans.rating import AS_OF
+from credscore.functions.text import corrected_number
 from credscore.presets import ACCOUNTS
-from credscore.schemas import AMOUNT_COLUMNS, FILER_KEY, FILING_ID, KEY, MICRO_TABLE, OTHER_TABLE, PERIOD_END, REGISTER_COLUMNS
+from credscore.schemas import (
+    AMOUNT_COLUMNS, FILER_KEY, FILING_ID, KEY, MICRO_STEMS, MICRO_TABLE, OTHER_TABLE, PERIOD_END, REGISTER_COLUMNS,
+)
 from credscore.session import shared_path
 from credscore.sinks.tables import overwrite_table
 from credscore.sources.tables import Inputs
@@ -114,6 +117,67 @@ def orphan_filings(spark: SparkSession, folder: str) -> DataFrame:
     return orphans(inputs.micro, MICRO_TABLE, numbers).unionByName(orphans(inputs.other, OTHER_TABLE, numbers))
 
 
+def matched_orphans(filings: DataFrame, table: str, numbers: DataFrame) -> DataFrame:
+    """Filings under an unregistered number that is a registered one when corrected, once per filing.
+
+    ``becomes_latest`` marks those that would be their company's latest filing of this table if all
+    matched filings counted. The register only stands on the right of anti and semi joins, so a number
+    with many filings can be split.
+    """
+    one = filings.select(FILING_ID, FILER_KEY, PERIOD_END).where(F.col(FILER_KEY).isNotNull()).distinct()
+    lost = one.join(numbers, one[FILER_KEY] == numbers[KEY], "left_anti").withColumn("match", corrected_number(FILER_KEY))
+    matched = lost.join(numbers, lost["match"] == numbers[KEY], "left_semi")
+    mark = F.struct(PERIOD_END, FILING_ID)
+    counted = filings.select(F.col(FILER_KEY).alias("company"), mark.alias("mark"))
+    counted = counted.unionByName(matched.select(F.col("match").alias("company"), mark.alias("mark")))
+    last = counted.where(F.col(f"mark.{PERIOD_END}").isNotNull()).groupBy("company").agg(F.max("mark").alias("last"))
+    latest = F.col(PERIOD_END).isNotNull() & (mark == F.col("last"))
+    return matched.join(last, F.col("match") == F.col("company"), "left").select(
+        F.lit(table).alias("source_table"), FILING_ID, FILER_KEY, F.col("match").alias(KEY),
+        F.coalesce(latest, F.lit(False)).alias("becomes_latest"),
+    )
+
+
+def orphan_filing_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings that the rating drops for a mistyped number, with the registered company meant."""
+    inputs = Inputs.from_folder(spark, folder)
+    numbers = inputs.register.select(KEY)
+    return matched_orphans(inputs.micro, MICRO_TABLE, numbers).unionByName(matched_orphans(inputs.other, OTHER_TABLE, numbers))
+
+
+def restated_amounts(micro: DataFrame) -> DataFrame:
+    """Prior-year amounts that differ from what the filer stated a year earlier, one row per filing and metric.
+
+    The filings of a month are reduced to the last one before the shuffle, so that a filer with many
+    filings brings one row for each month and task to the join of neighbouring years.
+    """
+    month = F.trunc(PERIOD_END, "month").alias("month")
+    amounts = [p + s for s in MICRO_STEMS for p in ("current", "previous")]
+    order = F.struct(PERIOD_END, FILING_ID)
+    counting = dated(micro).groupBy(FILER_KEY, month).agg(F.max_by(F.struct(PERIOD_END, FILING_ID, *amounts), order).alias("f"))
+    earlier = counting.select(
+        FILER_KEY, F.add_months("month", 12).alias("month"), F.col(f"f.{FILING_ID}").alias("earlier_filing_id"),
+        *[F.col(f"f.current{s}").alias(f"first{s}") for s in MICRO_STEMS],
+    )
+    pairs = counting.select(FILER_KEY, "month", "f.*").join(earlier, [FILER_KEY, "month"])
+    metrics = F.array(*[
+        F.struct(F.lit(s).alias("metric"), F.col(f"first{s}").alias("first_value"), F.col(f"previous{s}").alias("restated_value"),
+                 F.col(f"current{s}").alias("now"))
+        for s in MICRO_STEMS
+    ])
+    rows = pairs.select(FILING_ID, FILER_KEY, PERIOD_END, "earlier_filing_id", F.inline(metrics))
+    rows = rows.withColumns({f"{c}_read": F.expr(amount_sql(c)) for c in ("first_value", "restated_value", "now")})
+    points = lambda before: F.when(F.col("now_read") > before, 5).when(F.col("now_read") < before, -5).otherwise(0).cast("int")
+    return rows.where("first_value_read <> restated_value_read").select(
+        FILING_ID, "metric", FILER_KEY, PERIOD_END, "earlier_filing_id", "first_value", "restated_value",
+        points(F.col("restated_value_read")).alias("points"), points(F.col("first_value_read")).alias("points_on_first_value"),
+    )
+
+
+def restated_prior_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return restated_amounts(Inputs.from_folder(spark, folder).micro)
+
+
 def companies_without_filings(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs.from_folder(spark, folder)
     filers = dated(inputs.micro).select(FILER_KEY).unionByName(dated(inputs.other).select(FILER_KEY)).distinct()

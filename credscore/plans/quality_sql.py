@@ -11,7 +11,7 @@ from credscore.presets import (
     ACCOUNTS_NONE,
     ACCOUNTS_WEAK,
 )
-from credscore.schemas import MICRO_AMOUNTS, OTHER_BALANCES, REGISTER_COLUMNS
+from credscore.schemas import MICRO_AMOUNTS, MICRO_STEMS, OTHER_BALANCES, REGISTER_COLUMNS
 
 _LISTED_ACCOUNTS = ", ".join(
     f"'{v}'"
@@ -63,6 +63,43 @@ def _orphans(table: str) -> str:
 
 ORPHAN_FILINGS_SQL = _orphans("micro_filings") + "\nUNION ALL\n" + _orphans("other_filings")
 
+
+
+def _orphan_matches(table: str) -> str:
+    upper = "translate(trim(registrationnumber, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+    return f"""SELECT '{table}' AS source_table, m.filing_id, m.registrationnumber, m.companynumber,
+  m.enddate IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM (
+      SELECT registrationnumber AS number, enddate, filing_id FROM {table}
+      UNION ALL SELECT companynumber, enddate, filing_id FROM {table}_matched) o
+    WHERE o.number = m.companynumber AND (o.enddate > m.enddate OR (o.enddate = m.enddate AND o.filing_id > m.filing_id))
+  ) AS becomes_latest
+FROM {table}_matched m""", f"""{table}_matched AS (SELECT * FROM (
+  SELECT DISTINCT filing_id, registrationnumber, enddate,
+    CASE WHEN regexp_full_match({upper}, '[0-9]{{1,7}}') THEN lpad({upper}, 8, '0') ELSE {upper} END AS companynumber
+  FROM {table} WHERE registrationnumber NOT IN (SELECT companynumber FROM company_register))
+  WHERE companynumber IN (SELECT companynumber FROM company_register))"""
+
+
+_MATCHES = [_orphan_matches(t) for t in ("micro_filings", "other_filings")]
+ORPHAN_FILING_MATCHES_SQL = "WITH " + ",\n".join(m[1] for m in _MATCHES) + "\n" + "\nUNION ALL\n".join(m[0] for m in _MATCHES)
+
+_RESTATED = "\nUNION ALL\n".join(
+    f"""SELECT b.filing_id, '{s}' AS metric, b.registrationnumber, b.enddate, a.filing_id AS earlier_filing_id,
+  a.current{s} AS first_value, b.previous{s} AS restated_value,
+  CAST(coalesce(sign({amount('b.current' + s)} - {amount('b.previous' + s)}) * 5, 0) AS INTEGER) AS points,
+  CAST(coalesce(sign({amount('b.current' + s)} - {amount('a.current' + s)}) * 5, 0) AS INTEGER) AS points_on_first_value
+FROM counting a JOIN counting b ON a.registrationnumber = b.registrationnumber
+  AND year(b.enddate) = year(a.enddate) + 1 AND month(b.enddate) = month(a.enddate)
+WHERE {amount('a.current' + s)} <> {amount('b.previous' + s)}"""
+    for s in MICRO_STEMS
+)
+RESTATED_PRIOR_AMOUNTS_SQL = f"""WITH counting AS (
+  SELECT * FROM micro_filings WHERE registrationnumber IS NOT NULL AND enddate IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY registrationnumber, year(enddate), month(enddate)
+                             ORDER BY enddate DESC, filing_id DESC) = 1)
+{_RESTATED}"""
+
 COMPANIES_WITHOUT_FILINGS_SQL = """SELECT DISTINCT companynumber FROM company_register
 WHERE companynumber NOT IN (
   SELECT registrationnumber FROM micro_filings WHERE registrationnumber IS NOT NULL AND enddate IS NOT NULL

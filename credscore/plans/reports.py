@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from credscore.functions.text import industry_division
@@ -157,3 +158,37 @@ def rating_card(spark: SparkSession, folder: str) -> DataFrame:
     return companies.join(latest_marks(inputs.micro, "micro"), KEY, "left").join(
         latest_marks(inputs.other, "other"), KEY, "left"
     )
+
+
+def discrimination(rows: DataFrame, names: list[str], better: Column, worse: Column) -> DataFrame:
+    """How well each points column of ``rows`` tells ``better`` rows from ``worse`` ones: the share of
+    pairs of one row of each in which the better row has more points, equal points counting half.
+
+    Rows are first counted by points, of which each rule has few, so no pairs are made. NULL points are 0.
+    """
+    compared = rows.select(better.alias("better"), worse.alias("worse"), *names).where("better or worse")
+    points = F.array(*[F.struct(F.lit(n).alias("rule"), F.coalesce(F.col(n), F.lit(0)).cast("long").alias("points")) for n in names])
+    counts = (
+        compared.select("better", F.inline(points))
+        .groupBy("rule", "points")
+        .agg(F.count_if("better").alias("b"), F.count_if(~F.col("better")).alias("w"))
+    )
+    below = F.coalesce(F.sum("w").over(W.partitionBy("rule").orderBy("points").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    won = F.col("b").cast("double") * (F.col("below") + F.col("w") / 2)
+    sums = counts.withColumn("below", below).groupBy("rule").agg(F.sum("b").alias("b"), F.sum("w").alias("w"), F.sum(won).alias("won"))
+    every = rows.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("rule"))
+    return every.join(sums, "rule", "left").select(
+        "rule", F.coalesce("b", F.lit(0)).alias("better_rows"), F.coalesce("w", F.lit(0)).alias("worse_rows"),
+        F.try_divide(F.col("won"), F.col("b").cast("double") * F.col("w")).alias("auc"),
+    )
+
+
+def rule_discrimination(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each rule, and all of them together, tell active companies from those in liquidation.
+
+    The status rule is left out, as it scores what is to be told apart."""
+    names = [n for n in STANDARD.names if n != "status"]
+    rows = standard_rows(spark, folder).withColumn("all", F.col("row_points") - F.coalesce("status", F.lit(0)))
+    status = F.coalesce(F.lower("companystatus"), F.lit(""))
+    found = discrimination(rows, [*names, "all"], status == "active", status == "liquidation")
+    return found.withColumnsRenamed({"better_rows": "active_rows", "worse_rows": "liquidation_rows"})

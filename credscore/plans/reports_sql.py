@@ -79,3 +79,14 @@ SELECT r.*, lm.enddate AS micro_enddate, lm.filing_id AS micro_filing_id,
        lo.enddate AS other_enddate, lo.filing_id AS other_filing_id
 FROM rated r LEFT JOIN lm ON r.companynumber = lm.registrationnumber
 LEFT JOIN lo ON r.companynumber = lo.registrationnumber"""
+
+_COMPARED_RULES = [(r, f"coalesce({r}, 0)") for r in RULE_NAMES if r != "status"] + [("all", "row_points - coalesce(status, 0)")]
+RULE_DISCRIMINATION_SQL = f"""WITH {scored_ctes()},
+compared AS (SELECT *, lower(companystatus) = 'active' AS active FROM scored WHERE lower(companystatus) IN ('active', 'liquidation')),
+given AS ({" UNION ALL ".join(f"SELECT '{r}' AS rule, active, {p} AS points FROM compared" for r, p in _COMPARED_RULES)}),
+ranked AS (SELECT rule, active, rank() OVER w + (count(*) OVER (PARTITION BY rule, points) - 1) / 2 AS place
+           FROM given WINDOW w AS (PARTITION BY rule ORDER BY points)),
+sums AS (SELECT rule, count_if(active) AS a, count_if(NOT active) AS l, sum(place) FILTER (active) AS places FROM ranked GROUP BY rule)
+SELECT r.rule, CAST(coalesce(a, 0) AS BIGINT) AS active_rows, CAST(coalesce(l, 0) AS BIGINT) AS liquidation_rows,
+  CASE WHEN a > 0 AND l > 0 THEN (places - a * (a + 1) / 2) / (a * l) END AS auc
+FROM (VALUES {", ".join(f"('{r}')" for r, _ in _COMPARED_RULES)}) r(rule) LEFT JOIN sums USING (rule)"""

@@ -71,6 +71,9 @@ CASES = {
     "filing_amount_quarantine": (quality.filing_amount_quarantine, quality_sql.FILING_AMOUNT_QUARANTINE_SQL),
     "orphan_filings": (quality.orphan_filings, quality_sql.ORPHAN_FILINGS_SQL),
     "companies_without_filings": (quality.companies_without_filings, quality_sql.COMPANIES_WITHOUT_FILINGS_SQL),
+    "orphan_filing_matches": (quality.orphan_filing_matches, quality_sql.ORPHAN_FILING_MATCHES_SQL),
+    "restated_prior_amounts": (quality.restated_prior_amounts, quality_sql.RESTATED_PRIOR_AMOUNTS_SQL),
+    "rule_discrimination": (reports.rule_discrimination, reports_sql.RULE_DISCRIMINATION_SQL),
     "rating_card": (reports.rating_card, reports_sql.RATING_CARD_SQL),
     "stale_latest_filings": (quality.stale_latest_filings, quality_sql.STALE_LATEST_FILINGS_SQL),
     "streaming_latest_filing": (streaming.streaming_latest_filing, filings_sql.LATEST_MICRO_FILING_SQL),

@@ -24,7 +24,7 @@ def test_long_amounts_count_at_their_value(spark):
     got = rows.select(F.expr(amount_sql("a")).cast("string"), is_unreadable_amount("a")).collect()
     assert [tuple(r) for r in got] == [
         ("12345678901234567890.00", False), ("-1.50", False), (None, True), (None, True), (None, False),
-    ]
+    ]
 
 
 def test_a_hot_filer_is_split_when_orphans_are_sought(spark):
@@ -32,7 +32,7 @@ def test_a_hot_filer_is_split_when_orphans_are_sought(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
+    }
     before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
