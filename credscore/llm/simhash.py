@@ -135,7 +135,8 @@ def near_duplicates(prints: DataFrame, radius: int = 3) -> DataFrame:
     distinct = prints.groupBy("value").agg(F.min("id").alias("node"))
     rows = distinct.where("node is not null").select(F.explode(_bands(F.col("value"), radius)).alias("key"), "node", "value")
     found = components(forest_links(rows, partial(near_pairs, radius=radius)))
-    named = distinct.join(found, "node", "left").select("value", F.coalesce("root", "node").alias("component"))
+    # saved, so that both sides of the last join are dealt anew and Spark can split a fingerprint that many have
+    named = saved(distinct.join(found, "node", "left").select("value", F.coalesce("root", "node").alias("component")), "classes")
     return prints.join(named, "value")
 
 
