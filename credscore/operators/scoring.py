@@ -51,24 +51,16 @@ def score_rows(
     rules: RuleSet,
     as_of: str | dt.date | None = None,
     ties: bool = False,
-    only: DataFrame | None = None,
 ) -> DataFrame:
     """One row per distinct register row: register columns, ``pct_<rule>`` of frequency rules,
     one points column per rule, row multiplicities and ``row_points`` (NULL counted as 0).
 
     A rule set without financial rules reads no filings (standard profile rows are register rows).
-    ``only`` (a table of company numbers) restricts the scored rows, and the filings read, to those
-    companies; frequencies are still counted over the whole register.
     """
     rules.validate(inputs.register.schema, inputs.micro.schema, inputs.other.schema)
-    if only is not None and ties:
-        raise ValueError("scoring a subset of companies needs whole-population counts; not with ties")
     as_of_text = as_of_sql(as_of)
-    register_rows = distinct_register(inputs.register)
-    rows = register_rows if only is None else register_rows.join(only.select(KEY).distinct(), KEY, "left_semi")
+    rows = register_rows = distinct_register(inputs.register)
     for table, filings in ((MICRO_TABLE, inputs.micro), (OTHER_TABLE, inputs.other)):
-        if only is not None:
-            filings = filings.join(only.select(F.col(KEY).alias(FILER_KEY)).distinct(), FILER_KEY, "left_semi")
         side = filing_side(filings, rules, table, ties)
         if side is not None:
             rows = rows.join(keyed(side), KEY, "left")

@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credscore.operators.latest import dated
-from credscore.operators.scoring import company_points, score_rows
+from credscore.operators.rules import RuleSet
+from credscore.operators.standing import STANDING, changed_standing, standing
 from credscore.plans.rating import AS_OF, rating, run_rating
 from credscore.presets import STANDARD
-from credscore.schemas import FILER_KEY, FILING_ID, KEY, PERIOD_END, RECEIVED_AT
+from credscore.schemas import KEY
 from credscore.session import shared_path
 from credscore.sinks.tables import add_batch, next_batch, read_keyed, start_keyed
 from credscore.sources.tables import Inputs
@@ -41,42 +41,21 @@ def rating_movement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _latest_marks(filings: DataFrame) -> DataFrame:
-    """Per filer, the (enddate, filing_id) of its latest filing."""
-    return dated(filings).groupBy(FILER_KEY).agg(F.max(F.struct(PERIOD_END, FILING_ID)).alias("mark"))
+def update_rating(spark: SparkSession, new: Inputs, table: str, rules: RuleSet = STANDARD) -> None:
+    """Bring the standings in ``table`` up to date with the filings in ``new``, which alone are read.
 
-
-def changed_filers(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Numbers whose latest filing is among ``new`` filings rather than ``old`` ones."""
-    fresh = _latest_marks(new)
-    held = _latest_marks(old).withColumnRenamed("mark", "held")
-    return (
-        fresh.join(held, FILER_KEY, "left")
-        .where(F.col("held").isNull() | (F.col("mark") > F.col("held")))
-        .select(F.col(FILER_KEY).alias(KEY))
-    )
-
-
-def update_rating(spark: SparkSession, inputs: Inputs, table: str, cutoff: str, as_of: str | dt.date | None) -> None:
-    """Merge into ``table`` (rated with filings received up to ``cutoff``) the companies whose
-    latest filing changed with the filings received after it."""
-    cut = F.lit(cutoff).cast("timestamp")
-    old = inputs.received_until(cutoff)
-    late_micro = inputs.micro.where(F.col(RECEIVED_AT) > cut)
-    late_other = inputs.other.where(F.col(RECEIVED_AT) > cut)
-    changed = changed_filers(old.micro, late_micro).unionByName(changed_filers(old.other, late_other)).distinct()
-    rows = score_rows(inputs, STANDARD, as_of, only=changed)
-    add_batch(company_points(rows, STANDARD).select(KEY, "points"), table, next_batch(spark, table))
+    Companies without a later filing keep their rows; points of register attributes stay as they were."""
+    held = read_keyed(spark, table, STANDING, [KEY])
+    add_batch(changed_standing(held, new, rules), table, next_batch(spark, table))
 
 
 def rating_upsert_new_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the rating as of the cutoff, then bring it up to date by merging changed companies."""
     table = shared_path(spark, "tables", "rating_upsert")
     inputs = Inputs.from_folder(spark, folder)
-    early = rating(inputs.received_until(UPSERT_CUTOFF), STANDARD, AS_OF)
-    start_keyed(early, table)
-    update_rating(spark, inputs, table, UPSERT_CUTOFF, AS_OF)
-    return read_keyed(spark, table, early.schema, [KEY])
+    start_keyed(standing(inputs.received_until(UPSERT_CUTOFF), STANDARD, AS_OF), table)
+    update_rating(spark, inputs.received_after(UPSERT_CUTOFF), table)
+    return read_keyed(spark, table, STANDING, [KEY]).select(KEY, "points")
 
 
 def final_rating_rerun(spark: SparkSession, folder: str) -> DataFrame:

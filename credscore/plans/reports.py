@@ -11,12 +11,11 @@ from credscore.operators.frequency import relative_frequency
 from credscore.operators.profile import distinct_register
 from credscore.operators.ranking import shares, top_per_group, top_with_ties
 from credscore.operators.rules import FrequencyRule
-from credscore.operators.latest import latest_per_key
-from credscore.operators.profile import keyed
 from credscore.operators.scoring import company_points, score_rows
+from credscore.operators.standing import filing_points, standing
 from credscore.plans.rating import AS_OF, rating, standard_rows
 from credscore.presets import CATEGORY, PARITY, STANDARD, TOWN
-from credscore.schemas import FILING_ID, KEY, PERIOD_END
+from credscore.schemas import FILING_ID, KEY, MICRO_TABLE, OTHER_TABLE, PERIOD_END
 from credscore.sources.tables import Inputs
 
 QUANTILES = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
@@ -143,20 +142,15 @@ def town_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return banded_frequency(spark, folder, TOWN)
 
 
-def latest_marks(filings: DataFrame, prefix: str) -> DataFrame:
-    """Per filer, the period end and id of the filing it is rated on."""
-    marks = latest_per_key(filings, [PERIOD_END, FILING_ID])
-    return keyed(marks).select(KEY, F.col(PERIOD_END).alias(f"{prefix}_enddate"), F.col(FILING_ID).alias(f"{prefix}_filing_id"))
-
-
 def rating_card(spark: SparkSession, folder: str) -> DataFrame:
     """One row per company explaining its rating: subtotals and the filings it was rated on."""
-    inputs = Inputs.from_folder(spark, folder)
-    companies = company_points(score_rows(inputs, STANDARD, AS_OF), STANDARD).select(
-        KEY, "points", "attribute_points", "trend_points", "sign_points", "profile_rows"
-    )
-    return companies.join(latest_marks(inputs.micro, "micro"), KEY, "left").join(
-        latest_marks(inputs.other, "other"), KEY, "left"
+    filings = {"micro": MICRO_TABLE, "other": OTHER_TABLE}
+    return standing(Inputs.from_folder(spark, folder), STANDARD, AS_OF).select(
+        KEY, "points", "attribute_points",
+        filing_points(STANDARD, MICRO_TABLE).alias("trend_points"),  # the standard trends are all of micro filings,
+        filing_points(STANDARD, OTHER_TABLE).alias("sign_points"),  # and the signs of other ones
+        F.col("register_rows").alias("profile_rows"),
+        *[F.col(f"{table}.{c}").alias(f"{name}_{c}") for name, table in filings.items() for c in (PERIOD_END, FILING_ID)],
     )
 
 

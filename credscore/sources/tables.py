@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,7 @@ from credscore.schemas import (
     METRIC_RULES_TABLE,
     MICRO_TABLE,
     OTHER_TABLE,
+    RECEIVED_AT,
     REGISTER_TABLE,
     SCHEMAS,
 )
@@ -78,16 +79,21 @@ class Inputs:
             other=read_table(spark, folder, OTHER_TABLE),
         )
 
+    def _received(self, condition: Column) -> Inputs:
+        return Inputs(self.register, self.micro.where(condition), self.other.where(condition))
+
     def received_before(self, moment: str) -> Inputs:
         """Only filings received strictly before ``moment`` (ISO text with its zone, such as
         ``2024-01-01T00:00:00Z``)."""
-        cut = F.lit(moment).cast("timestamp")
-        return Inputs(self.register, self.micro.where(F.col("filed_at") < cut), self.other.where(F.col("filed_at") < cut))
+        return self._received(F.col(RECEIVED_AT) < F.lit(moment).cast("timestamp"))
 
     def received_until(self, moment: str) -> Inputs:
         """Only filings received at or before ``moment``."""
-        cut = F.lit(moment).cast("timestamp")
-        return Inputs(self.register, self.micro.where(F.col("filed_at") <= cut), self.other.where(F.col("filed_at") <= cut))
+        return self._received(F.col(RECEIVED_AT) <= F.lit(moment).cast("timestamp"))
+
+    def received_after(self, moment: str) -> Inputs:
+        """Only filings received after ``moment``."""
+        return self._received(F.col(RECEIVED_AT) > F.lit(moment).cast("timestamp"))
 
 
 def table_path(folder: str, table: str) -> str:

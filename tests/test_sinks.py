@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from credscore.operators.standing import STANDING, changed_standing, standing
+from credscore.plans.history import UPSERT_CUTOFF, update_rating
 from credscore.plans.rating import AS_OF, rating, run_rating
 from credscore.presets import STANDARD
 from credscore.sinks.csv_export import export_csv, read_csv_export
@@ -79,12 +81,16 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
 
 
 def test_incremental_update_equals_a_new_rating(spark, data_root, tmp_path):
-    from credscore.plans.history import UPSERT_CUTOFF, update_rating
-
     inputs = Inputs.from_folder(spark, f"{data_root}/sf0.001")
     table = str(tmp_path / "rating")
-    early = rating(inputs.received_until(UPSERT_CUTOFF), STANDARD, AS_OF)
-    start_keyed(early, table)
-    update_rating(spark, inputs, table, UPSERT_CUTOFF, AS_OF)
-    got = read_keyed(spark, table, early.schema, ["companynumber"])
-    assert sorted(rows_of(got)) == sorted(rows_of(rating(inputs, STANDARD, AS_OF)))
+    start_keyed(standing(inputs.received_until(UPSERT_CUTOFF), STANDARD, AS_OF), table)
+    new = inputs.received_after(UPSERT_CUTOFF)
+    update_rating(spark, new, table)
+    expected = sorted(rows_of(rating(inputs, STANDARD, AS_OF)))
+    got = read_keyed(spark, table, STANDING, ["companynumber"])
+    assert sorted(rows_of(got.select("companynumber", "points"))) == expected
+    again = changed_standing(got, new, STANDARD)  # the same filings once more change nothing
+    assert again.count() == 0
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    filings = [line for line in plan.splitlines() if "FileScan" in line and "_filings.parquet" in line]
+    assert filings and all("GreaterThan(filed_at" in line for line in filings)
