@@ -22,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credscore.llm.storage import shuffle_partitions
+
 INDEX = "id bigint, bundle string, frame_at bigint, frame_bytes bigint, record_at bigint, record_bytes bigint"
 RECORD = "id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
 #: Uncompressed bytes of a frame, and compressed bytes of a bundle, at which the next begins.
@@ -202,7 +204,9 @@ def read_archives(spark: SparkSession, folder: str, index: DataFrame) -> DataFra
                         data = zstandard.ZstdDecompressor().decompress(file.read(size))
                         yield _indexed((tuple(parse_record(r).values()) for r in _records(data)), RECORD)
 
-    return bundles.repartition(F.col("bundle")).mapInArrow(read, RECORD)
+    # Dealt anew, as Spark merges the partitions of distinct names by the size of the names, not of the
+    # bundles; and by a hash, as it would leave out a step that deals by the name again.
+    return bundles.repartition(shuffle_partitions(spark), F.xxhash64("bundle")).mapInArrow(read, RECORD)
 
 
 def _records(data: bytes) -> Iterator[bytes]:
