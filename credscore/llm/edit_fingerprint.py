@@ -3,8 +3,8 @@
 A random walk reads a text from left to right and writes a longer string: at each step it writes the
 character under it and, by a random bit that depends on the step and the character, stays or moves
 on. All texts share the random bits, so that after an edit two walks soon meet again: a small edit
-distance becomes a small Hamming distance. Long texts are walked in blocks of ``BLOCK`` characters, each a
-walk of its own, which many blocks at once can take.
+distance becomes a small Hamming distance. A text has one walk from its start to its end, so that an edit
+disturbs it only once; many texts are walked side by side.
 
 The fingerprint samples ``SLOTS`` steps of the written string. Which steps depends only on the text's
 length, and changes little with it. Bands of sampled places propose pairs of texts, which are then
@@ -28,7 +28,8 @@ from credscore.llm.links import components, forest_links
 from credscore.llm.storage import saved, shuffle_partitions
 
 SLOTS = 128
-BLOCK = 512
+#: Steps after which the random bits repeat, a power of two.
+CYCLE = 4096
 #: Steps that a walk takes for a character on average.
 PACE = 2
 #: Places of a band; near texts agree on one of the bands in full.
@@ -47,13 +48,11 @@ def _randomness() -> tuple[np.ndarray, np.ndarray]:
     keeps it with probability n / its steps.
     """
     random = np.random.default_rng(_SEED)
-    steps = 4 * BLOCK
-    moves = random.random((256, steps)) < 1 / PACE
-    moves[:, -1] = True
-    stay = np.zeros((256, steps), dtype=np.int32)
-    stay[:, -1] = 1
-    for j in range(steps - 2, -1, -1):
+    moves = np.tile(random.random((256, CYCLE)) < 1 / PACE, 2)
+    stay = np.ones(moves.shape, dtype=np.int32)
+    for j in range(2 * CYCLE - 2, -1, -1):
         stay[:, j] = np.where(moves[:, j], 1, stay[:, j + 1] + 1)
+    stay = np.ascontiguousarray(stay[:, :CYCLE])
     records = np.ones((SLOTS, 100))
     for i in range(1, records.shape[1]):
         records[:, i] = np.minimum(np.floor(records[:, i - 1] / (1 - random.random(SLOTS))) + 1, 2.0**60)
@@ -63,34 +62,39 @@ def _randomness() -> tuple[np.ndarray, np.ndarray]:
 def fingerprints(texts: list[str]) -> np.ndarray:
     """A row of SLOTS bytes for each text; an empty text has zeros."""
     stay, records = _randomness()
-    lengths = np.array([len(t) for t in texts], dtype=np.int64)
-    codes = np.frombuffer("".join(t + "\0\0" for t in texts).encode("utf-32-le") + bytes(8), dtype="<u4")
-    classes = (codes * np.uint32(2654435761) >> np.uint32(24)).astype(np.uint8)
-    # what is written is the character with the two after it
-    written = codes[:-2] * np.uint32(2246822519) ^ codes[1:-1] * np.uint32(3266489917) ^ codes[2:] * np.uint32(668265263)
-    written = ((written ^ written >> np.uint32(15)) * np.uint32(2654435761) >> np.uint32(24)).astype(np.uint8)
-    blocks = -(-lengths // BLOCK)
-    first_block = np.cumsum(blocks) - blocks
-    begins = np.cumsum(lengths + 2) - lengths - 2  # two characters apart, so that no text sees the next
-    within = np.arange(blocks.sum()) - np.repeat(first_block, blocks)
-    block_begins = np.repeat(begins, blocks) + within * BLOCK
-    block_chars = np.minimum(np.repeat(lengths, blocks) - within * BLOCK, BLOCK)
-    reached = np.zeros((BLOCK + 1, len(within)), dtype=np.int32)  # the step at which a walk comes to each character
-    for i in range(int(block_chars.max(initial=0))):
-        at = reached[i]
-        reached[i + 1] = at + stay[classes[np.minimum(block_begins + i, len(classes) - 1)], np.minimum(at, stay.shape[1] - 1)]
     out = np.zeros((len(texts), SLOTS), dtype=np.uint8)
-    full = np.flatnonzero(lengths)
-    samples = np.stack([records[np.arange(SLOTS), (records < PACE * n).sum(axis=1) - 1] for n in lengths[full]]) if len(full) else records[:0, :0]
-    block = samples // (PACE * BLOCK) + first_block[full, None]
-    step = samples % (PACE * BLOCK)
-    low, high = np.zeros_like(step), block_chars[block] if len(full) else step
+    full = np.array(sorted((i for i, t in enumerate(texts) if t), key=lambda i: -len(texts[i])), dtype=np.int64)
+    if not len(full):
+        return out
+    lengths = np.array([len(texts[i]) for i in full])
+    # two characters apart, so that no text sees the next
+    codes = np.frombuffer("".join(texts[i] + "\0\0" for i in full).encode("utf-32-le"), dtype="<u4")
+    begins = np.cumsum(lengths + 2) - lengths - 2
+    # the first characters of all texts, then the second ones, and so on; longer texts come first
+    walking = len(full) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
+    columns = np.cumsum(walking) - walking
+    classes = (codes * np.uint32(2654435761) >> np.uint32(24)).astype(np.uint8)
+    turned = np.empty(lengths.sum(), dtype=np.int32)
+    for row, (begin, n) in enumerate(zip(begins.tolist(), lengths.tolist())):
+        turned[columns[:n] + row] = classes[begin : begin + n]
+    turned *= CYCLE
+    reached = np.empty_like(turned)  # the step at which a walk comes to each character
+    stay, at = stay.ravel(), np.zeros(len(full), dtype=np.int32)
+    for begin, n in zip(columns.tolist(), walking.tolist()):
+        at = at[:n]
+        reached[begin : begin + n] = at
+        at = at + stay[turned[begin : begin + n] + (at & CYCLE - 1)]
+    step = np.stack([records[np.arange(SLOTS), (records < PACE * n).sum(axis=1) - 1] for n in lengths])
+    rows = np.arange(len(full))[:, None]
+    low, high = np.zeros_like(step), np.repeat(lengths[:, None], SLOTS, axis=1)
     while (high - low > 1).any():  # the last character that the walk had come to by this step
         middle = low + high >> 1
-        come = reached[middle, block] <= step
+        come = reached[columns[middle] + rows] <= step
         low, high = np.where(come, middle, low), np.where(come, high, np.maximum(middle, low + 1))
-    if len(full):
-        out[full] = written[block_begins[block] + low]
+    # what is written is the character with the two after it
+    place = begins[:, None] + low
+    written = codes[place] * np.uint32(2246822519) ^ codes[place + 1] * np.uint32(3266489917) ^ codes[place + 2] * np.uint32(668265263)
+    out[full] = (written ^ written >> np.uint32(15)) * np.uint32(2654435761) >> np.uint32(24)
     return out
 
 
@@ -111,9 +115,9 @@ def _compared(rows: list[tuple[int, str]], following: list[str]) -> Iterator[tup
     edited = [t[: len(t) - len(t) // 2] + n[: len(t) // 2] for t, n in zip(texts, following)]
     # each text is mostly the one that follows the text before it
     shared = texts[1:] == following[:-1]
-    own = fingerprints([*texts, following[-1]] if shared else texts)
-    after = own[1:] if shared else fingerprints(following)
-    own, new = own[: len(texts)], fingerprints(edited)
+    # all in one call, as its time depends mostly on the longest text
+    found = fingerprints([*edited, *texts, *(following[-1:] if shared else following)])
+    new, own, after = found[: len(texts)], found[len(texts) : 2 * len(texts)], found[-len(texts) :]
     for (i, t), e, a, b, near, far in zip(rows, edited, own, new, likeness(own, new).tolist(), likeness(own, after).tolist()):
         yield i, len(t), hashlib.sha256(e.encode()).digest(), a.tobytes(), b.tobytes(), near, far
 
