@@ -2,9 +2,9 @@
 
 The patterns find the plain forms. The character tagger is trained on made-up data of each kind, in plain
 and in other forms (phone numbers without a plus sign, card numbers with unusual separators, spaced
-addresses), set into stretches of the corpus. Each kind holds a digit or an at sign, so only stretches
-around these are tagged; elsewhere there is nothing to find. The stretches are cut into overlapping
-windows. The spans of all windows of a text are then reconciled: pieces of one span are joined,
+or spelt-out addresses), set into stretches of the corpus. Each kind holds a digit, an at sign or a
+spelt-out "(at)" or "dot", so only stretches around these are tagged; elsewhere there is nothing to find.
+The stretches end between words and are cut into overlapping windows. The spans of all windows of a text are then reconciled: pieces of one span are joined,
 and among overlapping spans those that cover most characters stay.
 """
 
@@ -27,7 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 #: Characters of a window, and how many of them it shares with the next. Longer spans are joined from pieces.
 WINDOW = 64
 OVERLAP = 32
-#: Characters before and after a digit or at sign that are tagged with it.
+#: Characters before and after a mark (a digit, an at sign or its spelt-out form) that are tagged with it, at least.
 MARGIN = 24
 #: Training: texts that lend their surroundings, characters taken from each, and windows made.
 TRAINING_TEXTS = 400
@@ -45,6 +45,13 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
+# marks of all forms: also a bracketed "at" or "dot", and the word "dot"
+_ANY_MARK = re.compile(r"[0-9@(\[{<Dd](?:(?<=[0-9@])|(?<=[(\[{<])\s*+(?i:at|dot)\s*+[)\]}>]|(?<=\s[Dd])[Oo][Tt](?=\s))")
+_NAME = re.compile(r"[A-Za-z0-9._%+-]*+")
+_AT = r"(?:(?:@|[(\[{<]\s*+(?:at|@)\s*+[)\]}>])\s*+)+"
+_DOT = r"(?:\.|\s*+[(\[{<]\s*+(?:dot|\.)\s*+[)\]}>]\s*+|\s++dot\s++)"
+_SPELT = re.compile(rf"{_AT}[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)*{_DOT}[A-Za-z][A-Za-z0-9-]*", re.IGNORECASE)
+_AT_SIGN = re.compile(_AT, re.IGNORECASE)
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -94,12 +101,14 @@ def plain_spans(text: str) -> list[Span]:
 def _made_up(random: np.random.Generator) -> tuple[str | None, str]:
     """Invented data of a random kind, or other text with digits, which has none."""
     digits = lambda n: "".join(map(str, random.integers(0, 10, n)))
-    word = lambda: "".join(random.choice(list("abcdefghilmnoprstu"), random.integers(3, 9)))
+    word = lambda most=8: "".join(random.choice(list("abcdefghilmnoprstu"), random.integers(3, most + 1)))
     pick = lambda *options: options[random.integers(len(options))]
     kind = pick(*KINDS, None, None)
     if kind == "email":
         name = word() + pick("", ".", "_") + pick(word(), digits(2), "")
-        return kind, name + pick("@", "@", " @ ", "(at)@") + word() + pick("", digits(1)) + "." + pick("com", "org", "net", "example.com")
+        at, dot = pick(("@", "."), (" @ ", "."), ("(at)@", "."), spelt := pick(("(at)", "."), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", "."), (" (at) ", " dot ")), spelt)
+        labels = [word(pick(8, 8, 40)) + pick("", digits(1)), *(word() for _ in range(pick(0, 0, 1, 2))), *pick(["com"], ["org"], ["net"], ["example", "com"])]
+        return kind, name + at + dot.join(labels)
     if kind == "ip":
         return kind, pick(".", ".", " . ").join(map(str, random.integers(0, 256, 4)))
     if kind == "card":
@@ -152,17 +161,21 @@ def train(docs: DataFrame, text_col: str = "text") -> char_tagger.Tagger:
 
 
 def _stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Begin and end of the stretches around digits and at signs."""
-    begin = end = None
-    for mark in _MARK.finditer(text):
-        at = mark.start()
-        if end is None or at - MARGIN > end:
-            if end is not None:
-                yield begin, min(end, len(text))
-            begin = max(0, at - MARGIN)
-        end = at + MARGIN
-    if end is not None:
-        yield begin, min(end, len(text))
+    """Begin and end of the stretches around marks; they cut no word or dotted name."""
+    begin, end = 0, -1
+    for mark in _ANY_MARK.finditer(text):
+        if mark.end() + MARGIN <= end:
+            continue
+        start = max(0, mark.start() - MARGIN)
+        while start > max(end, 0) and _LOCAL.match(text, start - 1):
+            start -= 1
+        if start > end:
+            if end >= 0:
+                yield begin, end
+            begin = start
+        end = _NAME.match(text, min(mark.end() + MARGIN, len(text))).end()
+    if end >= 0:
+        yield begin, end
 
 
 def _window_spans(tags: np.ndarray) -> Iterator[tuple[int, str, int, int]]:
@@ -207,10 +220,23 @@ def reconciled(spans: Iterable[Span]) -> list[Span]:
     return chosen[::-1]
 
 
+def _addresses(text: str, a: int, b: int) -> Iterator[Span]:
+    """The whole email addresses whose at signs lie in a tagged span, which may cover only a part of them."""
+    while (sign := _AT_SIGN.search(text, a, b + WINDOW)) and sign.start() < b:
+        start = sign.start()
+        while start and not _LOCAL.match(text, start - 1) and (start > a or text[start - 1].isspace()):
+            start -= 1
+        name_end = start
+        while start and _LOCAL.match(text, start - 1):
+            start -= 1
+        address = _SPELT.match(text, sign.start())
+        if address and start < name_end:
+            yield "email", start, address.end()
+        a = address.end() if address else sign.end()
+
+
 def _holds(kind: str, text: str) -> bool:
-    """What data of a kind always has, however it is written."""
-    if kind == "email":
-        return bool(re.search(r"[A-Za-z0-9]\W*@\W*[A-Za-z0-9-]+\.[A-Za-z]", text))
+    """What numbers of a kind always have, however they are written."""
     if kind == "ip":
         return bool(re.fullmatch(r"[0-9.\s]+", text)) and _octets(re.sub(r"\s", "", text))
     return _is_card(text) if kind == "card" else _is_phone(text)
@@ -238,12 +264,14 @@ def find(texts: list[str], model: char_tagger.Tagger) -> tuple[list[list[Span]],
         text, known = texts[i], plain[i]
         more = []
         for kind, a, b in reconciled(spans):
-            own = text[a:b].strip(" \t\r\n,;:.")
-            a = text.index(own, a)
-            b = a + len(own)
-            if _holds(kind, own) and not any(s < b and a < e for _, s, e in known):
-                more.append((kind, a, b))
-        spans_of[i] = in_order([*known, *more], KINDS)
+            if kind == "email":
+                found = list(_addresses(text, a, b))
+            else:
+                own = text[a:b].strip(" \t\r\n,;:.")
+                a = text.index(own, a)
+                found = [(kind, a, a + len(own))] if _holds(kind, own) else []
+            more += [(k, a, b) for k, a, b in found if not any(s < b and a < e for _, s, e in known)]
+        spans_of[i] = in_order([*known, *reconciled(more)], KINDS)
     return plain, spans_of
 
 
