@@ -143,13 +143,17 @@ def near_duplicates(prints: DataFrame, radius: int = 3) -> DataFrame:
 def without_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 3
 ) -> DataFrame:
-    """``docs`` with one document of each component left, that of the smallest id.
+    """``docs`` with one row of each component left, that of the smallest id; rows without an id come last.
 
-    Of rows that repeat an id, one stays. Rows without an id are only compared with each other; of
-    those with equal texts, one stays.
+    Rows are told apart by numbers of their own, so that ids may repeat or be missing.
     """
-    known = docs.where(F.col(id_col).isNotNull())
-    found = saved(near_duplicates(fingerprints(known, id_col, text_col, shingle_words), radius), "components")
-    extra = found.where("id <> component").select(F.col("id").alias("extra_id"))
-    left = known.join(extra, F.col(id_col) == F.col("extra_id"), "left_anti").dropDuplicates([id_col])
-    return left.union(docs.where(F.col(id_col).isNull()).dropDuplicates([text_col]))
+    number = "row_number"
+    while number in docs.columns:
+        number += "_"
+    # saved, so that a row keeps its number
+    rows = saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates(fingerprints(rows, number, text_col, shingle_words), radius)
+    ids = rows.select(F.col(number).alias("id"), F.col(id_col).alias("doc"))
+    first = F.min(F.struct(F.col("doc").isNull(), "doc", "id"))["id"].alias(number)
+    kept = found.join(ids, "id").groupBy("component").agg(first).select(number)
+    return rows.join(kept, number, "left_semi").select(*docs.columns)
