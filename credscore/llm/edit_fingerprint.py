@@ -14,6 +14,7 @@ compared over all places.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,8 +33,6 @@ SLOTS = 128
 CYCLE = 4096
 #: Steps that a walk takes for a character on average.
 PACE = 2
-#: Places of a band; near texts agree on one of the bands in full.
-BAND = 8
 #: Characters fingerprinted at once.
 CHARS = 2_000_000
 _SEED = 20
@@ -194,9 +193,12 @@ def _near_pairs(values: np.ndarray, sizes: np.ndarray, least: float) -> Iterator
 
 def near_classes(prints: DataFrame, least: float = 0.8, value: str = "fingerprint", id_col: str = "id") -> DataFrame:
     """Per distinct fingerprint ``near_class``, the smallest id reachable over pairs that agree in at
-    least ``least`` of their places. Pairs are compared where a whole band agrees."""
+    least ``least`` of their places. Pairs are compared where a whole band agrees; there is one band more
+    than places in which such a pair may differ, so that none is missed."""
     distinct = saved(prints.groupBy(value).agg(F.min(id_col).alias("node")), "prints")
-    bands = F.array(*[F.xxhash64(F.lit(b), F.substring(value, b * BAND + 1, BAND)) for b in range(SLOTS // BAND)])
+    count = SLOTS - math.ceil(least * SLOTS) + 1
+    edges = [SLOTS * b // count for b in range(count + 1)]
+    bands = F.array(*[F.xxhash64(F.lit(b), F.substring(value, a + 1, e - a)) for b, (a, e) in enumerate(zip(edges, edges[1:]))])
     keys = distinct.where("node is not null").select(F.explode(bands).alias("key"), "node")
     shared = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
     rows = keys.join(shared, "key", "left_semi").join(distinct.select("node", F.col(value).alias("value")), "node")
