@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credscore.llm import (
-    decontamination, edit_fingerprint, language, packing, personal_data, secret_scan, sharding, simhash, token_files, warc,
+    decontamination, edit_fingerprint, fill_in_middle, language, packing, personal_data, secret_scan, sharding, simhash, token_files, warc,
 )
 from credscore.llm.spans import as_text, count_of, of_kinds
 from credscore.llm.storage import new_folder, saved
@@ -101,3 +101,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of documents that fill training sequences of 2048 tokens."""
     return packing.pack(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), end_id=1).withColumnRenamed("id", "doc_id")
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for learning to fill in the middle, with digests of the result and of the
+    text restored from it."""
+    found = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    original = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select(
+        F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
+        _sha256(F.col("output")).alias("output_sha256"), _sha256(original).alias("restored_sha256"),
+    )
