@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credscore.llm import (
-    decontamination, edit_fingerprint, fill_in_middle, language, packing, personal_data, secret_scan, sharding, simhash, token_files, warc,
+    decontamination, edit_fingerprint, fill_in_middle, language, packing, personal_data, search, secret_scan, sharding, simhash, token_files,
+    warc,
 )
 from credscore.llm.spans import as_text, count_of, of_kinds
 from credscore.llm.storage import new_folder, saved
@@ -112,3 +113,9 @@ def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
         _sha256(F.col("output")).alias("output_sha256"), _sha256(original).alias("restored_sha256"),
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    found = search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=20)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
