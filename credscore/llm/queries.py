@@ -1,8 +1,7 @@
 """The operators applied to the tables of a folder, with the settings used in production.
 
-Each function takes a session and the folder that holds ``documents``, ``pages`` and ``benchmark``, and
-gives one row for each document or page (packing: each piece of one). Tokenizer files come from the
-folder that the environment variable ``TOKENIZER_DIR`` names.
+Each function takes a session and the folder that holds ``documents``, ``pages``, ``benchmark`` and
+``embeddings``. Tokenizer files come from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credscore.llm import (
-    decontamination, edit_fingerprint, fill_in_middle, language, packing, personal_data, search, secret_scan, sharding, simhash, token_files,
-    warc,
+    decontamination, edit_fingerprint, embeddings, fill_in_middle, language, packing, personal_data, search, secret_scan, sharding, simhash,
+    token_files, warc,
 )
 from credscore.llm.spans import as_text, count_of, of_kinds
 from credscore.llm.storage import new_folder, saved
@@ -119,3 +118,9 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     found = search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=20)
     return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The near duplicates among embedding vectors of one label, and the vector that stands for each group."""
+    found = embeddings.near_duplicates(table(spark, folder, "embeddings"), least=0.93)
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), "kept")
