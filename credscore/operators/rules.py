@@ -284,28 +284,3 @@ class RuleSet:
 
     def with_financial(self, financial: Iterable[FinancialRule]) -> RuleSet:
         return RuleSet(self.attributes, tuple(financial))
-
-
-def financial_rules_from_rows(rows: Iterable) -> tuple[FinancialRule, ...]:
-    """Financial rules from rows of a rule table (rule_id, family, source_table, value_column,
-    previous_column, points_up, points_flat, points_down); each rule is named by its rule_id."""
-    rules: list[FinancialRule] = []
-    for r in rows:
-        name = str(r["rule_id"])
-        if r["family"] == "trend" and r["previous_column"] is None:
-            # the previous amount is never known, so any value scores flat
-            flat = r["points_flat"]
-            rules.append(SignRule(name, r["value_column"], flat, flat, flat, source=r["source_table"]))
-        elif r["family"] == "trend":
-            rules.append(
-                TrendRule(name, r["value_column"], r["previous_column"], r["points_up"], r["points_flat"],
-                          r["points_down"], source=r["source_table"])
-            )
-        elif r["family"] == "sign":
-            rules.append(
-                SignRule(name, r["value_column"], r["points_up"], r["points_flat"], r["points_down"],
-                         source=r["source_table"])
-            )
-        else:
-            raise RuleError(f"rule {name} has unknown family {r['family']!r}")
-    return tuple(rules)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credscore.operators.profile import build_profile, build_profile_parity
-from credscore.operators.rules import RuleSet, financial_rules_from_rows
+from credscore.operators.rule_table import check_rules, points_per_rule, with_financial_points
+from credscore.operators.rules import RuleSet
 from credscore.operators.scoring import breakdown, company_points, score_rows
 from credscore.functions.dates import as_of_sql
 from credscore.presets import AGE, PARITY, STANDARD
@@ -54,10 +55,20 @@ def final_rating(spark: SparkSession, folder: str) -> DataFrame:
     return run_rating(spark, folder, shared_path(spark, "tables", "final_rating"), as_of=AS_OF)
 
 
+def rate_by_table(inputs: Inputs, rules: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+    """(companynumber, points) with the financial rules held in ``rules`` in place of the standard ones."""
+    check_rules(rules)
+    attributes = STANDARD.with_financial(())
+    companies = company_points(score_rows(inputs, attributes, as_of), attributes)
+    rated = with_financial_points(companies, inputs, rules)
+    return rated.select(KEY, (F.col("attribute_points") + F.col("financial_points")).alias("points"))
+
+
 def rule_set_rating(spark: SparkSession, folder: str) -> DataFrame:
-    """The rating with the financial rules of ``metric_rules`` in place of the standard ones."""
-    rules = STANDARD.with_financial(metric_rule_set(spark, folder).financial)
-    return run_rating(spark, folder, shared_path(spark, "tables", "rule_set_rating"), as_of=AS_OF, rules=rules)
+    """Publish the rating with the financial rules of ``metric_rules`` in place of the standard ones."""
+    output = shared_path(spark, "tables", "rule_set_rating")
+    overwrite_table(rate_by_table(Inputs.from_folder(spark, folder), read_metric_rules(spark, folder), AS_OF), output)
+    return spark.read.parquet(output)
 
 
 def rate_named_tables(
@@ -230,23 +241,8 @@ def rating_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return breakdown(_companies(spark, folder), STANDARD)
 
 
-def metric_rule_set(spark: SparkSession, folder: str) -> RuleSet:
-    """Financial rules held as rows of ``metric_rules``, over no attribute rules.
-
-    The rule table is configuration: each of its rows becomes a column expression.
-    """
-    return RuleSet((), financial_rules_from_rows(read_metric_rules(spark, folder).collect()))
-
-
 def custom_rule_set(spark: SparkSession, folder: str) -> DataFrame:
     """(companynumber, rule_id, points) for every rule of ``metric_rules`` over the standard profile."""
-    rules = metric_rule_set(spark, folder)
-    rows = score_rows(Inputs.from_folder(spark, folder), rules, AS_OF)
-    companies = company_points(rows, rules)
-    if not rules.names:
-        return companies.select(KEY, F.lit(None).cast("long").alias("rule_id"), F.lit(None).cast("long").alias("points")).limit(0)
-    return (
-        companies.select(KEY, *[F.col(n).cast("long").alias(n) for n in rules.names])
-        .unpivot(KEY, rules.names, "rule_id", "points")
-        .withColumn("rule_id", F.col("rule_id").cast("long"))
-    )
+    rules = read_metric_rules(spark, folder)
+    check_rules(rules)
+    return points_per_rule(Inputs.from_folder(spark, folder), rules)

@@ -66,25 +66,6 @@ def test_parity_weights_match_the_expanded_profile(spark, data_root):
     assert rows.agg(F.sum("profile_rows")).first()[0] == expanded
 
 
-def test_adding_a_rule_row_leaves_other_rules_unchanged(spark, data_root):
-    from credscore.operators.rules import RuleSet, SignRule, financial_rules_from_rows
-    from credscore.sources.tables import read_metric_rules
-
-    folder = f"{data_root}/odd"
-    inputs = Inputs.from_folder(spark, folder)
-    rows = read_metric_rules(spark, folder).collect()
-    base = RuleSet((), financial_rules_from_rows(rows))
-    extra = RuleSet((), base.financial + (SignRule("9999", "equity", 1, 2, 3),))
-
-    def per_rule(rules):
-        companies = company_points(score_rows(inputs, rules, AS_OF), rules)
-        return {(r["companynumber"], n): r[n] for r in companies.collect() for n in rules.names}
-
-    before, after = per_rule(base), per_rule(extra)
-    assert {k: v for k, v in after.items() if k[1] != "9999"} == before
-    assert len(after) == len(before) * (len(base.names) + 1) // len(base.names)
-
-
 def test_a_hot_group_of_register_copies_changes_nothing(spark, data_root):
     inputs = Inputs.from_folder(spark, f"{data_root}/odd")
     base = as_dict(rating(inputs, STANDARD, AS_OF))
