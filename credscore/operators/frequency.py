@@ -34,11 +34,14 @@ def relative_frequency(rows: DataFrame, column: str, banded: Column, weight: Col
     return counts.select(column, "n", half_up_percent(F.col("n"), top).alias("pct"))
 
 
-def frequency_tables(rows: DataFrame, rules: Sequence[FrequencyRule], weight: Column | None = None) -> DataFrame:
-    """All frequency rules' tables in one pass: (rule, value, n, pct).
+def frequency_tables(
+    rows: DataFrame, rules: Sequence[FrequencyRule], weight: Column | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """All frequency rules' tables in one pass: (*within, rule, value, n, pct).
 
     Each row emits one (rule, value) entry per rule where its value is banded; one aggregation
-    counts them all, and a per-rule maximum (one row per rule) gives ``pct``.
+    counts them all, and a per-rule maximum (one row per rule) gives ``pct``. With ``within``, values are
+    counted apart for each of its combinations.
     """
     w = F.lit(1).cast("long") if weight is None else weight.cast("long")
     entries = F.array(
@@ -48,14 +51,14 @@ def frequency_tables(rows: DataFrame, rules: Sequence[FrequencyRule], weight: Co
         ]
     )
     counts = (
-        rows.select(F.explode(entries).alias("e"), w.alias("w"))
+        rows.select(*within, F.explode(entries).alias("e"), w.alias("w"))
         .where(F.col("e").isNotNull())
-        .groupBy(F.col("e.rule").alias("rule"), F.col("e.value").alias("value"))
+        .groupBy(*within, F.col("e.rule").alias("rule"), F.col("e.value").alias("value"))
         .agg(F.sum("w").alias("n"))
     )
-    tops = counts.groupBy("rule").agg(F.max("n").alias("top"))
-    return counts.join(F.broadcast(tops), "rule").select(
-        "rule", "value", "n", half_up_percent(F.col("n"), F.col("top")).alias("pct")
+    tops = counts.groupBy(*within, "rule").agg(F.max("n").alias("top"))
+    return counts.join(F.broadcast(tops), [*within, "rule"]).select(
+        *within, "rule", "value", "n", half_up_percent(F.col("n"), F.col("top")).alias("pct")
     )
 
 
@@ -65,6 +68,7 @@ def attach_frequencies(
     source: DataFrame | None = None,
     weight: Column | None = None,
     broadcast_limit: int | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``pct_<rule>`` to ``rows`` for every frequency rule, counting over ``source``.
 
@@ -73,10 +77,13 @@ def attach_frequencies(
     """
     if not rules:
         return rows
-    table = checked_broadcast(frequency_tables(rows if source is None else source, rules, weight), broadcast_limit)
+    table = checked_broadcast(frequency_tables(rows if source is None else source, rules, weight, within), broadcast_limit)
     for r in rules:
         lookup = table.where(F.col("rule") == r.name).select(
-            F.col("value").alias(f"_value_{r.name}"), F.col("pct").alias(f"pct_{r.name}")
+            F.col("value").alias(f"_value_{r.name}"), F.col("pct").alias(f"pct_{r.name}"), *[F.col(c).alias(f"_{c}") for c in within]
         )
-        rows = rows.join(lookup, rows[r.column] == lookup[f"_value_{r.name}"], "left").drop(f"_value_{r.name}")
+        same = rows[r.column] == lookup[f"_value_{r.name}"]
+        for c in within:
+            same &= rows[c] == lookup[f"_{c}"]
+        rows = rows.join(lookup, same, "left").drop(f"_value_{r.name}", *[f"_{c}" for c in within])
     return rows

@@ -16,6 +16,7 @@ rules × micro_rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,13 +100,13 @@ def _scaled(rules: RuleSet, name: str) -> str:
     return f"sum(CAST({quote(name)} AS BIGINT) * {ROW_COUNTS[other_side]})"
 
 
-def company_points(scored: DataFrame, rules: RuleSet) -> DataFrame:
-    """Per company number: profile_rows, each rule's summed points (NULL when all NULL),
+def company_points(scored: DataFrame, rules: RuleSet, within: Sequence[str] = ()) -> DataFrame:
+    """Per company number (and ``within``): profile_rows, each rule's summed points (NULL when all NULL),
     attribute, trend, sign and financial subtotals and the rating ``points``.
 
     One aggregation on the company number, which the scored rows are already partitioned by.
     """
-    sums = scored.groupBy(KEY).agg(
+    sums = scored.groupBy(KEY, *within).agg(
         F.sum("profile_rows").alias("profile_rows"),
         *[F.expr(_scaled(rules, n)).alias(n) for n in rules.names],
     )

@@ -28,10 +28,14 @@ STANDING = T.StructType([
 ])
 
 
+def table_points(rules: RuleSet, table: str) -> Column:
+    """The summed points of a filing of ``table``."""
+    return sum((F.coalesce(r.expression(), F.lit(r.flat)) for r in rules.financial_from(table)), F.lit(0)).cast("long")
+
+
 def latest_points(filings: DataFrame, rules: RuleSet, table: str) -> DataFrame:
     """Per filer, its latest filing of ``table`` with the summed points of that table's rules."""
-    points = sum((F.coalesce(r.expression(), F.lit(r.flat)) for r in rules.financial_from(table)), F.lit(0))
-    best = F.max(F.struct(PERIOD_END, FILING_ID, points.cast("long").alias("points")))
+    best = F.max(F.struct(PERIOD_END, FILING_ID, table_points(rules, table).alias("points")))
     return dated(filings).groupBy(F.col(FILER_KEY).alias(KEY)).agg(best.alias(table))
 
 

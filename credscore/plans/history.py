@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credscore.operators.rules import RuleSet
+from credscore.operators.snapshots import rating_periods
 from credscore.operators.standing import STANDING, changed_standing, standing
 from credscore.plans.rating import AS_OF, rating, run_rating
 from credscore.presets import STANDARD
-from credscore.schemas import KEY
+from credscore.schemas import KEY, MICRO_TABLE, OTHER_TABLE, SNAPSHOTS_TABLE
 from credscore.session import shared_path
-from credscore.sinks.tables import add_batch, next_batch, read_keyed, start_keyed
-from credscore.sources.tables import Inputs
+from credscore.sinks.tables import add_batch, next_batch, overwrite_table, read_keyed, start_keyed
+from credscore.sources.tables import Inputs, read_table
 
 POINT_IN_TIME = "2024-01-01T00:00:00Z"
 POINT_IN_TIME_AS_OF = "2024-01-01"
@@ -64,3 +65,10 @@ def final_rating_rerun(spark: SparkSession, folder: str) -> DataFrame:
     run_rating(spark, folder, out, as_of=POINT_IN_TIME_AS_OF)
     run_rating(spark, folder, out, as_of=AS_OF)
     return run_rating(spark, folder, out, as_of=AS_OF)
+
+
+def rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every company's rating through time as periods, with register and filings as they stood."""
+    output = shared_path(spark, "tables", "rating_history")
+    overwrite_table(rating_periods(*[read_table(spark, folder, t) for t in (SNAPSHOTS_TABLE, MICRO_TABLE, OTHER_TABLE)], STANDARD), output)
+    return spark.read.parquet(output)

@@ -70,6 +70,8 @@ FILING_HEADER = (FILING_ID, FILER_KEY, PERIOD_END, RECEIVED_AT)
 MICRO_TABLE = "micro_filings"
 OTHER_TABLE = "other_filings"
 REGISTER_TABLE = "company_register"
+SNAPSHOTS_TABLE = "register_snapshots"
+SNAPSHOT_DATE = "snapshot_date"
 METRIC_RULES_TABLE = "metric_rules"
 
 
@@ -86,6 +88,7 @@ def _filing_schema(amounts: tuple[str, ...]) -> T.StructType:
 
 
 REGISTER_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REGISTER_COLUMNS])
+SNAPSHOTS_SCHEMA = T.StructType([*REGISTER_SCHEMA.fields, T.StructField(SNAPSHOT_DATE, T.DateType())])
 MICRO_SCHEMA = _filing_schema(MICRO_AMOUNTS)
 OTHER_SCHEMA = _filing_schema(OTHER_BALANCES)
 METRIC_RULES_SCHEMA = T.StructType(
@@ -106,6 +109,7 @@ AMOUNT_TYPE = T.DecimalType(20, 2)
 AMOUNT_COLUMNS = {MICRO_TABLE: MICRO_AMOUNTS, OTHER_TABLE: OTHER_BALANCES}
 SCHEMAS = {
     REGISTER_TABLE: REGISTER_SCHEMA,
+    SNAPSHOTS_TABLE: SNAPSHOTS_SCHEMA,
     MICRO_TABLE: MICRO_SCHEMA,
     OTHER_TABLE: OTHER_SCHEMA,
     METRIC_RULES_TABLE: METRIC_RULES_SCHEMA,
