@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from credscore.functions.amounts import amount_sql, is_unreadable_amount
 from credscore.functions.dates import as_of_column, read_dmy_date
 from credscore.operators.latest import dated
+from credscore.operators.names import same_firms
 from credscore.operators.profile import distinct_register
 from credscore.plans.rating import AS_OF
 from credscore.functions.text import corrected_number
@@ -211,3 +212,8 @@ def stale_filers(inputs: Inputs, as_of: str | dt.date | None = AS_OF, months: in
 
 def stale_latest_filings(spark: SparkSession, folder: str) -> DataFrame:
     return stale_filers(Inputs.from_folder(spark, folder))
+
+
+def same_firm_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Firms that seem to be registered under two numbers: similar names in the same post town."""
+    return same_firms(Inputs.from_folder(spark, folder).register)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from credscore import streaming
-from credscore.plans import export, filings, filings_sql, history, quality, quality_sql, rating, rating_sql, reports
+from credscore.plans import accounts, accounts_sql, export, filings, filings_sql, history, quality, quality_sql, rating, rating_sql, reports
 from credscore.plans import reports_sql
 
 from oracle import assert_same_as_sql
@@ -76,6 +76,9 @@ CASES = {
     "rule_discrimination": (reports.rule_discrimination, reports_sql.RULE_DISCRIMINATION_SQL),
     "rating_card": (reports.rating_card, reports_sql.RATING_CARD_SQL),
     "stale_latest_filings": (quality.stale_latest_filings, quality_sql.STALE_LATEST_FILINGS_SQL),
+    "accounts_history": (accounts.accounts_history, accounts_sql.ACCOUNTS_HISTORY_SQL),
+    "missed_filing_years": (accounts.missed_filing_years, accounts_sql.MISSED_FILING_YEARS_SQL),
+    "invented_amounts": (accounts.invented_amounts, accounts_sql.INVENTED_AMOUNTS_SQL),
     "streaming_latest_filing": (streaming.streaming_latest_filing, filings_sql.LATEST_MICRO_FILING_SQL),
     "streaming_final_rating": (streaming.streaming_final_rating, rating_sql.FINAL_RATING_SQL),
     "streaming_financial_subtotal": (streaming.streaming_financial_subtotal, rating_sql.FINANCIAL_SUBTOTAL_SQL),
@@ -83,7 +86,7 @@ CASES = {
 }
 
 CORE = ["final_rating", "final_rating_parity", "rating_breakdown", "scored_profile", "company_profile_parity",
-        "custom_rule_set", "latest_micro_filing_ties"]
+        "custom_rule_set", "latest_micro_filing_ties", "accounts_history", "missed_filing_years", "invented_amounts"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
