@@ -8,6 +8,7 @@ rating at any moment is the points of the register rows in force plus, for each
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from credscore.functions.sqltext import quote
@@ -15,7 +16,7 @@ from credscore.operators.frequency import attach_frequencies
 from credscore.operators.latest import dated
 from credscore.operators.rules import FrequencyRule, RuleSet
 from credscore.operators.running import over_earlier
-from credscore.operators.scoring import company_points
+from credscore.operators.scoring import company_points, total_sql
 from credscore.operators.standing import table_points
 from credscore.schemas import (
     FILER_KEY, FILING_ID, KEY, MICRO_TABLE, OTHER_TABLE, PERIOD_END, RECEIVED_AT, REGISTER_COLUMNS, SNAPSHOT_DATE,
@@ -58,17 +59,41 @@ def points_changes(filings: DataFrame, rules: RuleSet, table: str) -> DataFrame:
     return rows.select(KEY, "at", change.alias("change")).where("change <> 0")
 
 
+def following_date(dates: str) -> Column:
+    """The snapshot date after a row's own one, null for the last."""
+    return F.get(F.filter(dates, lambda d: d > F.col(SNAPSHOT_DATE)), F.lit(0))
+
+
+def rule_points(snapshots: DataFrame, micro: DataFrame, other: DataFrame, rules: RuleSet) -> DataFrame:
+    """Per company and snapshot, the points of every rule when the snapshot came into force, and their sum ``points``.
+
+    Each filing counts from the first snapshot after its receipt. A company's filings are reduced to one for each
+    snapshot before the shuffle, and those are compared in order of the snapshots."""
+    rows = snapshot_points(snapshots, rules).drop("points", "financial_points", "trend_points", "sign_points", "attribute_points")
+    dates = snapshot_dates(snapshots)
+    for table, filings in ((MICRO_TABLE, micro), (OTHER_TABLE, other)):
+        own = rules.financial_from(table)
+        filing = F.struct(PERIOD_END, FILING_ID, *[r.expression().alias(r.name) for r in own])
+        since = F.get(F.filter("dates", lambda d: start_of(d) >= F.col(RECEIVED_AT)), F.lit(0))
+        arrived = dated(filings).withColumn("dates", dates).select(F.col(FILER_KEY).alias(KEY), since.alias(SNAPSHOT_DATE), filing.alias("filing"))
+        arrived = arrived.where(F.col(SNAPSHOT_DATE).isNotNull()).groupBy(KEY, SNAPSHOT_DATE).agg(F.max("filing").alias("filing"))
+        latest = F.max("filing").over(W.partitionBy(KEY).orderBy(SNAPSHOT_DATE))  # a row for each snapshot at most
+        held = rows.join(arrived, [KEY, SNAPSHOT_DATE], "full").withColumn("filing", latest).where("profile_rows IS NOT NULL")
+        points = {r.name: F.col("profile_rows") * F.coalesce(F.col("filing")[r.name], F.lit(r.flat)) for r in own}
+        rows = held.withColumns(points).drop("filing")
+    return rows.withColumn("points", F.expr(total_sql(rules.names)))
+
+
 def rating_periods(snapshots: DataFrame, micro: DataFrame, other: DataFrame, rules: RuleSet) -> DataFrame:
     """(companynumber, valid_from, valid_to, points): the longest periods in which a company's rating stays the same.
 
     ``valid_to`` is null for a period that lasts. A company has no rating while the snapshot in force lacks it."""
     register = F.struct("attribute_points", "profile_rows")
     rows = snapshot_points(snapshots, rules).withColumn("dates", snapshot_dates(snapshots))
-    following = F.get(F.filter("dates", lambda d: d > F.col(SNAPSHOT_DATE)), F.lit(0))
     nothing = F.lit(None).cast("struct<attribute_points: bigint, profile_rows: bigint>")
     # a company's register rows count from their snapshot's date, and end with the next snapshot unless that holds it too
     bound = lambda day, held: F.struct(start_of(day).alias("at"), held.alias("register"))
-    bounds = F.array(bound(F.col(SNAPSHOT_DATE), register), bound(following, nothing))
+    bounds = F.array(bound(F.col(SNAPSHOT_DATE), register), bound(following_date("dates"), nothing))
     entries = rows.select(KEY, F.inline(bounds)).where("at IS NOT NULL").select(KEY, "at", F.lit(0).alias("change"), F.lit(True).alias("turn"), "register")
     arrivals = points_changes(micro, rules, MICRO_TABLE).unionByName(points_changes(other, rules, OTHER_TABLE))
     arrivals = arrivals.select(KEY, "at", "change", F.lit(False).alias("turn"), nothing.alias("register"))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credscore.operators.drift import add_summaries, spread
+from credscore.operators.outcomes import cases, failure_by_points, learned_points
 from credscore.operators.rules import RuleSet
 from credscore.operators.snapshots import rating_periods
 from credscore.operators.standing import STANDING, changed_standing, standing
@@ -19,6 +22,7 @@ from credscore.sources.tables import Inputs, read_table
 
 POINT_IN_TIME = "2024-01-01T00:00:00Z"
 POINT_IN_TIME_AS_OF = "2024-01-01"
+DRIFT_MONTHS = [dt.date(year, month, 1) for year in (2023, 2024, 2025) for month in range(1, 13)]
 UPSERT_CUTOFF = "2025-07-01T00:00:00Z"
 
 
@@ -67,8 +71,29 @@ def final_rating_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return run_rating(spark, folder, out, as_of=AS_OF)
 
 
+def _snapshot_inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [read_table(spark, folder, t) for t in (SNAPSHOTS_TABLE, MICRO_TABLE, OTHER_TABLE)]
+
+
 def rating_history(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every company's rating through time as periods, with register and filings as they stood."""
     output = shared_path(spark, "tables", "rating_history")
-    overwrite_table(rating_periods(*[read_table(spark, folder, t) for t in (SNAPSHOTS_TABLE, MICRO_TABLE, OTHER_TABLE)], STANDARD), output)
+    overwrite_table(rating_periods(*_snapshot_inputs(spark, folder), STANDARD), output)
     return spark.read.parquet(output)
+
+
+def failure_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a company with given points is in liquidation at the next snapshot."""
+    return failure_by_points(cases(*_snapshot_inputs(spark, folder), STANDARD))
+
+
+def learned_rule_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Points for every rule's values, learned from which active companies went into liquidation."""
+    return learned_points(cases(*_snapshot_inputs(spark, folder), STANDARD), STANDARD)
+
+
+def rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantiles of the ratings of each month and year from 2023 to 2025, from stored monthly summaries."""
+    stored = shared_path(spark, "tables", f"rating_summaries-{uuid.uuid4().hex}")
+    add_summaries(rating_history(spark, folder), DRIFT_MONTHS, stored)
+    return spread(spark, stored)

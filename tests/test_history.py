@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from credscore.plans.history import rating_history
+from credscore.operators.drift import QUANTILES, add_summaries, spread
+from credscore.plans.history import failure_probability, learned_rule_points, rating_drift, rating_history
 from credscore.plans.rating import rating
 from credscore.presets import STANDARD
 from credscore.schemas import MICRO_TABLE, OTHER_TABLE, REGISTER_COLUMNS, SNAPSHOTS_TABLE
@@ -41,3 +44,103 @@ def test_every_moment_has_its_rating(spark, data_root, scale):
             assert one.valid_to <= two.valid_from
             assert one.valid_to < two.valid_from or one.points != two.points
         assert min(r.valid_from for r in rows) >= dt.datetime(2023, 1, 1)
+
+
+def known_cases(spark, folder: str) -> list[tuple]:
+    """(company, snapshot, next snapshot, failed) by going through the snapshots in order."""
+    states: dict[str, dict[str, set]] = defaultdict(lambda: defaultdict(set))
+    for r in read_table(spark, folder, SNAPSHOTS_TABLE).select("snapshot_date", "companynumber", "companystatus").collect():
+        states[str(r.snapshot_date)][r.companynumber].add((r.companystatus or "").lower())
+    dates = sorted(states)
+    return [
+        (company, one, two, "liquidation" in states[two][company])
+        for one, two in zip(dates, dates[1:]) for company, held in states[one].items() if held == {"active"} and company in states[two]
+    ]
+
+
+def falling_fit(rates: list[tuple[float, int]]) -> list[float]:
+    """Weighted least squares under values that never rise, by pooling neighbours."""
+    blocks: list[list[float]] = []  # sum, weight, rows
+    for rate, weight in rates:
+        blocks.append([rate * weight, weight, 1])
+        while len(blocks) > 1 and blocks[-2][0] / blocks[-2][1] < blocks[-1][0] / blocks[-1][1]:
+            last = blocks.pop()
+            blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
+    return [total / weight for total, weight, rows in blocks for _ in range(int(rows))]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_failure_probability(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    snapshots, micro, other = (read_table(spark, folder, t) for t in (SNAPSHOTS_TABLE, MICRO_TABLE, OTHER_TABLE))
+    counts, points = defaultdict(lambda: [0, 0]), {}
+    for company, one, _, failed in known_cases(spark, folder):
+        if one not in points:
+            inputs = Inputs(snapshots.where(F.col("snapshot_date") == one).select(*REGISTER_COLUMNS), micro, other)
+            points[one] = as_dict(rating(inputs.received_until(f"{one}T00:00:00Z"), STANDARD, one))
+        counts[points[one][company]][0] += 1
+        counts[points[one][company]][1] += failed
+    ordered = sorted(counts)
+    fit = falling_fit([(counts[p][1] / counts[p][0], counts[p][0]) for p in ordered])
+    found = sorted(map(tuple, failure_probability(spark, folder).collect()))
+    assert [r[:3] for r in found] == [(p, *counts[p]) for p in ordered]
+    assert [r[3] for r in found] == pytest.approx(fit)
+
+
+def test_learned_points_tell_failures_apart(spark, data_root):
+    from credscore.operators.outcomes import cases
+
+    folder = f"{data_root}/sf0.1"
+    learned = learned_rule_points(spark, folder).collect()
+    tables = [read_table(spark, folder, t) for t in (SNAPSHOTS_TABLE, MICRO_TABLE, OTHER_TABLE)]
+    found = cases(*tables, STANDARD).collect()
+    names = [n for n in STANDARD.names if n != "status"]
+    counts = Counter((n, r[n], r.failed) for r in found if not r.last for n in names)
+    values = {(n, r[n]) for r in found for n in names}
+    assert {(r.rule, r.standard_points): (r.cases, r.failures) for r in learned} == {
+        v: (counts[*v, False] + counts[*v, True], counts[*v, True]) for v in values
+    }
+    plain = {v: math.log((counts[*v, False] + 1) / (counts[*v, True] + 1)) for v in values}
+    points = {(r.rule, r.standard_points): r.points for r in learned}
+    held_out = [r for r in found if r.last]
+    assert sum(r.failed for r in held_out) >= 100
+
+    def told_apart(table: dict) -> float:
+        """The share of pairs of a survivor and a failure in which the survivor has more points."""
+        totals = Counter((sum(table[n, r[n]] for n in names), r.failed) for r in held_out)
+        below, won, alive, dead = 0, 0.0, 0, 0
+        for total in sorted({t for t, _ in totals}):
+            won += totals[total, False] * (below + totals[total, True] / 2)
+            below += totals[total, True]
+            alive, dead = alive + totals[total, False], dead + totals[total, True]
+        return won / (alive * dead)
+
+    print("held-out pairs told apart", told_apart(points), "by plain odds", told_apart(plain))
+    assert told_apart(points) >= told_apart(plain) - 0.02
+
+
+def test_drift_keeps_its_error_and_adds_months(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    periods = rating_history(spark, folder).collect()
+    held: dict[str, list[int]] = defaultdict(list)
+    for year in (2023, 2024, 2025):
+        for month in range(1, 13):
+            at = dt.datetime(year, month, 1)
+            rated = [r.points for r in periods if r.valid_from <= at and (r.valid_to is None or at < r.valid_to)]
+            held[f"{at:%Y-%m}"] = rated
+            held[f"{year}"] += rated
+    found = {(r.period, r.q): (r.ratings, r.points) for r in rating_drift(spark, folder).collect()}
+    assert set(found) == {(p, q) for p, rated in held.items() if rated for q in QUANTILES}
+    for (period, q), (ratings, points) in found.items():
+        rated = held[period]
+        assert ratings == len(rated)
+        first, last = sum(p < points for p in rated), sum(p <= points for p in rated)
+        assert last > first
+        assert first - 0.01 * ratings <= q * ratings <= last + 0.01 * ratings
+
+    stored, history = str(tmp_path / "summaries"), rating_history(spark, folder)
+    add_summaries(history, [dt.date(2023, 1, 1), dt.date(2023, 2, 1)], stored)
+    add_summaries(history, [dt.date(2023, 3, 1)], stored)
+    assert {(r.period, r.ratings) for r in spread(spark, stored).collect()} == {
+        (p, sum(len(held[f"2023-{m:02}"]) for m in months)) for p, months in (("2023", (1, 2, 3)), ("2023-01", (1,)), ("2023-02", (2,)), ("2023-03", (3,)))
+    }
