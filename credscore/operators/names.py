@@ -87,9 +87,11 @@ def similar_names(names: DataFrame) -> DataFrame:
     )
     pairs = side("own", "core").join(side("sought", "other"), "key").where("core_town = other_town AND core <> other")
     allowed = F.floor(F.length("other") / CHARS_PER_EDIT)
-    pairs = pairs.where((F.length("core") <= F.length("other")) & (F.length("other") - F.length("core") <= allowed))
-    pairs = pairs.withColumn("edits", F.levenshtein("core", "other")).where(F.col("edits") <= allowed)
-    return pairs.select(F.col("core_town").alias("town"), "core", "other", "edits").distinct()
+    close = (F.length("core") <= F.length("other")) & (F.length("other") - F.length("core") <= allowed)
+    pairs = pairs.where(close).groupBy(F.col("core_town").alias("town"), "core", "other").agg(F.count("*").alias("keys"))
+    # names often share several keys; this condition keeps Spark from counting edits for each of them
+    edits = F.when(F.col("keys") > 0, F.levenshtein("core", "other"))
+    return pairs.select("town", "core", "other", edits.alias("edits")).where(F.col("edits") <= allowed)
 
 
 def same_firms(register: DataFrame, name_col: str = "companyname", town_col: str = "regaddress_posttown") -> DataFrame:
