@@ -38,9 +38,10 @@ def _new(tags: int, random: np.random.Generator) -> Tagger:
                   np.zeros(tags, dtype=np.float32), np.zeros((tags, tags), dtype=np.float32))
 
 
-def _states(model: Tagger, chars: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
-    """Hidden states (step, direction, window, HIDDEN) of windows ``chars`` (window, step); the
-    second direction's steps run backwards. ``keep`` also gives what learning needs."""
+def _states(model: Tagger, chars: np.ndarray) -> tuple[np.ndarray, list]:
+    """Hidden states (step, direction, window, HIDDEN) of windows ``chars`` (window, step), and what learning needs.
+
+    The second direction's steps run backwards."""
     steps = chars.shape[1]
     both = np.stack([chars.T, chars.T[::-1]], axis=1)  # (step, direction, window)
     hidden = np.zeros((steps, 2, len(chars), HIDDEN), dtype=np.float32)
@@ -56,8 +57,7 @@ def _states(model: Tagger, chars: np.ndarray, keep: bool = False) -> tuple[np.nd
         i, f, o, g = np.split(gates, 4, axis=-1)
         before, c = c, f * c + i * g
         squashed = np.tanh(c)
-        if keep:
-            kept.append((i, f, o, g, before, squashed, h))
+        kept.append((i, f, o, g, before, squashed, h))
         h = o * squashed
         hidden[t] = h
     return hidden, kept
@@ -89,7 +89,7 @@ def _field_gradient(emissions: np.ndarray, tags: np.ndarray, transitions: np.nda
 
 
 def _gradient(model: Tagger, chars: np.ndarray, tags: np.ndarray) -> Tagger:
-    hidden, kept = _states(model, chars, keep=True)
+    hidden, kept = _states(model, chars)
     emissions, joined = _emissions(model, hidden)
     by_emission, by_transition = _field_gradient(emissions, tags.T, model.transitions)
     flat = by_emission.reshape(-1, by_emission.shape[-1])
@@ -130,18 +130,66 @@ def train(chars: np.ndarray, tags: np.ndarray, kinds: int, updates: int = 200, b
     return model
 
 
+def emissions(model: Tagger, chars: np.ndarray) -> np.ndarray:
+    """Tag scores (step, tag, window) of windows (window, step) of any length, without what learning needs."""
+    windows, steps = chars.shape
+    scale = np.repeat(np.float32([0.5, 1]), [3 * HIDDEN, HIDDEN])  # tanh then gives the logistic function too
+    inputs, recurrent = (model.inputs + model.bias) * scale, model.recurrent * scale
+    columns = np.ascontiguousarray(chars.T)
+    found = np.empty((steps, len(model.output_bias), windows), dtype=np.float32)
+    gates, looked_up = (np.empty((windows, 4 * HIDDEN), dtype=np.float32) for _ in range(2))
+    for direction, order in enumerate((range(steps), range(steps - 1, -1, -1))):
+        output = model.output[direction * HIDDEN : (direction + 1) * HIDDEN].T.copy()
+        h, c, new = (np.zeros((windows, HIDDEN), dtype=np.float32) for _ in range(3))
+        for t in order:
+            np.matmul(h, recurrent[direction], out=gates)
+            np.take(inputs[direction], columns[t], axis=0, out=looked_up, mode="clip")
+            np.tanh(np.add(gates, looked_up, out=gates), out=gates)
+            opened = gates[:, : 3 * HIDDEN]
+            opened *= 0.5
+            opened += 0.5
+            c *= gates[:, HIDDEN : 2 * HIDDEN]
+            c += np.multiply(gates[:, :HIDDEN], gates[:, 3 * HIDDEN :], out=new)
+            np.multiply(np.tanh(c, out=new), gates[:, 2 * HIDDEN : 3 * HIDDEN], out=h)
+            if direction:
+                found[t] += output @ h.T
+            else:
+                np.matmul(output, h.T, out=found[t])
+    found += model.output_bias[:, None]
+    return found
+
+
 def decode(model: Tagger, chars: np.ndarray) -> np.ndarray:
-    """The likeliest tags of each window (window, step)."""
-    emissions, _ = _emissions(model, _states(model, chars)[0])
-    steps, windows, kinds = emissions.shape
-    came = np.zeros((steps, windows, kinds), dtype=np.int8)
-    score = emissions[0]
+    """The likeliest tags of each window (window, step).
+
+    A path only leaves "outside" for a run of steps whose scores, with the most that transitions can add, beat
+    staying. Windows without such a run are outside throughout.
+    """
+    scores = emissions(model, chars)
+    follow = model.transitions - model.transitions[0, 0]
+    enter, stay, leave = follow[0, 1:].max(), follow[1:, 1:].max(), follow[1:, 0].max()
+    ahead = np.cumsum(scores[:, 1:].max(axis=1) - scores[:, 0] + stay, axis=0)
+    before = np.minimum.accumulate(np.concatenate([np.zeros_like(ahead[:1]), ahead[:-1]]), axis=0)
+    run = ahead - before
+    # runs within a window pay for a step in and out; one at an edge may save either
+    paid = enter + leave - stay
+    open_to_doubt = run.max(axis=0) + paid >= 0
+    open_to_doubt |= (np.maximum(ahead, 0).max(axis=0) + leave - stay >= 0) | (run[-1] + enter - stay >= 0) | (ahead[-1] - stay >= 0)
+    tags = np.zeros(chars.shape, dtype=np.int8)
+    scores = np.ascontiguousarray(scores[:, :, open_to_doubt])
+    steps, kinds, windows = scores.shape
+    came = np.zeros((steps, kinds, windows), dtype=np.int8)
+    score = scores[0]
     for t in range(1, steps):
-        ways = score[:, :, None] + model.transitions
-        came[t] = ways.argmax(axis=1)
-        score = ways.max(axis=1) + emissions[t]
-    tags = np.empty((windows, steps), dtype=np.int8)
-    tags[:, -1] = score.argmax(axis=1)
+        best = score[0] + follow[0][:, None]
+        for k in range(1, kinds):
+            way = score[k] + follow[k][:, None]
+            np.copyto(came[t], k, where=way > best)
+            np.maximum(best, way, out=best)
+        score = best + scores[t]
+    found = np.empty((windows, steps), dtype=np.int8)
+    found[:, -1] = score.argmax(axis=0)
     for t in range(steps - 1, 0, -1):
-        tags[:, t - 1] = came[t, np.arange(windows), tags[:, t]]
+        found[:, t - 1] = came[t, found[:, t], np.arange(windows)]
+    tags[open_to_doubt] = found
     return tags

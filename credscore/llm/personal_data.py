@@ -2,10 +2,9 @@
 
 The patterns find the plain forms. The character tagger is trained on made-up data of each kind, in plain
 and in other forms (phone numbers without a plus sign, card numbers with unusual separators, spaced
-or spelt-out addresses), set into stretches of the corpus. Each kind holds a digit, an at sign or a
-spelt-out "(at)" or "dot", so only stretches around these are tagged; elsewhere there is nothing to find.
-The stretches end between words and are cut into overlapping windows. The spans of all windows of a text are then reconciled: pieces of one span are joined,
-and among overlapping spans those that cover most characters stay.
+or spelt-out addresses), set into stretches of the corpus. It reads every text whole, in overlapping windows. The
+spans of all windows of a text are then reconciled: pieces of one span are joined, and among overlapping spans those
+that cover most characters stay.
 """
 
 from __future__ import annotations
@@ -25,18 +24,17 @@ from credscore.llm.spans import SPANS, Span, in_order, span_batch, text_batches
 KINDS = ("email", "ip", "card", "phone")
 
 #: Characters of a window, and how many of them it shares with the next. Longer spans are joined from pieces.
-WINDOW = 64
+WINDOW = 512
 OVERLAP = 32
-#: Characters before and after a mark (a digit, an at sign or its spelt-out form) that are tagged with it, at least.
-MARGIN = 24
-#: Training: texts that lend their surroundings, characters taken from each, and windows made.
+#: Training: characters of a window, texts that lend their surroundings, characters taken from each, and windows made.
+TRAINING_WINDOW = 64
 TRAINING_TEXTS = 400
 TRAINING_CHARS = 2000
 TRAINING_WINDOWS = 6000
 #: Characters of texts whose windows are tagged together.
 BLOCK = 4_000_000
 #: Windows tagged at once.
-WINDOWS = 4096
+WINDOWS = 1024
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -45,13 +43,11 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
-# marks of all forms: also a bracketed "at" or "dot", and the word "dot"
-_ANY_MARK = re.compile(r"[0-9@(\[{<Dd](?:(?<=[0-9@])|(?<=[(\[{<])\s*+(?i:at|dot)\s*+[)\]}>]|(?<=\s[Dd])[Oo][Tt](?=\s))")
-_NAME = re.compile(r"[A-Za-z0-9._%+-]*+")
 _AT = r"(?:(?:@|[(\[{<]\s*+(?:at|@)\s*+[)\]}>])\s*+)+"
 _DOT = r"(?:\.|\s*+[(\[{<]\s*+(?:dot|\.)\s*+[)\]}>]\s*+|\s++dot\s++)"
 _SPELT = re.compile(rf"{_AT}[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)*{_DOT}[A-Za-z][A-Za-z0-9-]*", re.IGNORECASE)
 _AT_SIGN = re.compile(_AT, re.IGNORECASE)
+_WRITTEN = re.compile(r"[0-9+()./\s-]+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -131,24 +127,24 @@ def training_windows(texts: list[str], windows: int = TRAINING_WINDOWS, seed: in
     """Character classes and tags of windows made from stretches of ``texts`` and invented data."""
     random = np.random.default_rng(seed)
     texts = [t for t in texts if t] or [" "]
-    chars = np.zeros((windows, WINDOW), dtype=np.uint8)
-    tags = np.zeros((windows, WINDOW), dtype=np.int64)
+    chars = np.zeros((windows, TRAINING_WINDOW), dtype=np.uint8)
+    tags = np.zeros((windows, TRAINING_WINDOW), dtype=np.int64)
     for row in range(windows):
         around = texts[random.integers(len(texts))]
-        begin = random.integers(0, max(1, len(around) - WINDOW))
-        left, _, right = around[begin : begin + WINDOW].partition(" ")
+        begin = random.integers(0, max(1, len(around) - TRAINING_WINDOW))
+        left, _, right = around[begin : begin + TRAINING_WINDOW].partition(" ")
         kind, made = _made_up(random)
         left += " "
         text = left + made + " " + right
         spans = [(k, a, b) for k, a, b in plain_spans(text) if b <= len(left) or a >= len(left) + len(made)]
         spans += [(kind, len(left), len(left) + len(made))] if kind else []
         shift = int(random.integers(0, max(1, len(left) + len(made) - OVERLAP)))  # also windows that cut the data
-        part = char_tagger.classes_of(text[shift : shift + WINDOW])
+        part = char_tagger.classes_of(text[shift : shift + TRAINING_WINDOW])
         chars[row, : len(part)] = part
         for k, a, b in spans:
             number = 2 * KINDS.index(k) + 1
             tags[row, max(0, a - shift) : max(0, b - shift)] = number + 1
-            if 0 <= a - shift < WINDOW:
+            if 0 <= a - shift < TRAINING_WINDOW:
                 tags[row, a - shift] = number
     return chars, tags
 
@@ -160,24 +156,6 @@ def train(docs: DataFrame, text_col: str = "text") -> char_tagger.Tagger:
     return char_tagger.train(*training_windows(texts), 2 * len(KINDS) + 1)
 
 
-def _stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Begin and end of the stretches around marks; they cut no word or dotted name."""
-    begin, end = 0, -1
-    for mark in _ANY_MARK.finditer(text):
-        if mark.end() + MARGIN <= end:
-            continue
-        start = max(0, mark.start() - MARGIN)
-        while start > max(end, 0) and _LOCAL.match(text, start - 1):
-            start -= 1
-        if start > end:
-            if end >= 0:
-                yield begin, end
-            begin = start
-        end = _NAME.match(text, min(mark.end() + MARGIN, len(text))).end()
-    if end >= 0:
-        yield begin, end
-
-
 def _window_spans(tags: np.ndarray) -> Iterator[tuple[int, str, int, int]]:
     """Window, kind, start and end of each run of tags of a kind."""
     kind = (tags + 1) // 2
@@ -222,7 +200,7 @@ def reconciled(spans: Iterable[Span]) -> list[Span]:
 
 def _addresses(text: str, a: int, b: int) -> Iterator[Span]:
     """The whole email addresses whose at signs lie in a tagged span, which may cover only a part of them."""
-    while (sign := _AT_SIGN.search(text, a, b + WINDOW)) and sign.start() < b:
+    while (sign := _AT_SIGN.search(text, a, b + OVERLAP)) and sign.start() < b:
         start = sign.start()
         while start and not _LOCAL.match(text, start - 1) and (start > a or text[start - 1].isspace()):
             start -= 1
@@ -235,8 +213,11 @@ def _addresses(text: str, a: int, b: int) -> Iterator[Span]:
         a = address.end() if address else sign.end()
 
 
-def _holds(kind: str, text: str) -> bool:
-    """What numbers of a kind always have, however they are written."""
+def _holds(kind: str, around: str, a: int, b: int) -> bool:
+    """What numbers of a kind always have, however they are written: no letters, and no part of a longer word or number."""
+    text = around[a:b]
+    if not _WRITTEN.fullmatch(text) or around[max(0, a - 1) : a].isalnum() or around[b : b + 1].isalnum():
+        return False
     if kind == "ip":
         return bool(re.fullmatch(r"[0-9.\s]+", text)) and _octets(re.sub(r"\s", "", text))
     return _is_card(text) if kind == "card" else _is_phone(text)
@@ -246,16 +227,18 @@ def find(texts: list[str], model: char_tagger.Tagger) -> tuple[list[list[Span]],
     """The plain spans of each text; and all, with the tagger's where they don't overlap plain ones."""
     plain = [plain_spans(t) for t in texts]
     windows = [
-        (i, at, texts[i][at : min(at + WINDOW, end)])
+        (i, at, text[at : at + WINDOW])
         for i, text in enumerate(texts)
-        for begin, end in _stretches(text)
-        for at in range(begin, max(begin + 1, end - OVERLAP), WINDOW - OVERLAP)
+        if text
+        for at in range(0, max(1, len(text) - OVERLAP), WINDOW - OVERLAP)
     ]
+    windows.sort(key=lambda w: -len(w[2]))  # windows of one length take no filling
     tagged: dict[int, list[Span]] = {}
     spans_of = list(plain)
     for first in range(0, len(windows), WINDOWS):
         part = windows[first : first + WINDOWS]
-        chars = char_tagger.classes_of("".join(w.ljust(WINDOW, "\0") for *_, w in part)).reshape(-1, WINDOW)
+        length = len(part[0][2])
+        chars = char_tagger.classes_of("".join(w.ljust(length, "\0") for *_, w in part)).reshape(-1, length)
         for row, kind, a, b in _window_spans(char_tagger.decode(model, chars)):
             i, at, own = part[row]
             if a < len(own):
@@ -269,7 +252,7 @@ def find(texts: list[str], model: char_tagger.Tagger) -> tuple[list[list[Span]],
             else:
                 own = text[a:b].strip(" \t\r\n,;:.")
                 a = text.index(own, a)
-                found = [(kind, a, a + len(own))] if _holds(kind, own) else []
+                found = [(kind, a, a + len(own))] if _holds(kind, text, a, a + len(own)) else []
             more += [(k, a, b) for k, a, b in found if not any(s < b and a < e for _, s, e in known)]
         spans_of[i] = in_order([*known, *reconciled(more)], KINDS)
     return plain, spans_of
