@@ -117,6 +117,9 @@ def forest_links(rows: DataFrame, pairs: Pairs, capacity: int = CELL_ROWS) -> Da
 def components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node: columns node and root.
 
+    The smallest neighbours are saved before they are joined, so that the join deals both sides anew and Spark can
+    split a node with very many links.
+
     Rounds of two steps, each a grouping and a join: every node's larger neighbours are tied to its
     smallest neighbour, then its smaller ones. They end when the links form stars around the
     roots, after a number of rounds that grows with the logarithm of the longest chain.
@@ -124,8 +127,7 @@ def components(links: DataFrame) -> DataFrame:
 
     def tied(edges: DataFrame) -> DataFrame:
         """Per row (u, v), the smallest v of its u as m."""
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        return edges.join(least, "u")
+        return edges.join(saved(edges.groupBy("u").agg(F.min("v").alias("m")), "least-links"), "u")
 
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
@@ -137,7 +139,7 @@ def components(links: DataFrame) -> DataFrame:
     while now != before:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         larger = tied(both).select("u", "v", F.least("u", "m").alias("m")).where("v > u")
-        edges = larger.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        edges = saved(larger.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "links")
         smaller = tied(edges)
         edges = smaller.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
         edges = saved(edges.union(smaller.select("u", F.col("m").alias("v"))).distinct(), "links")
