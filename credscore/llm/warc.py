@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credscore.llm.storage import shuffle_partitions
+from credscore.llm.storage import arrow_uri, shuffle_partitions
 
 INDEX = "id bigint, bundle string, frame_at bigint, frame_bytes bigint, record_at bigint, record_bytes bigint"
 RECORD = "id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
@@ -110,7 +110,7 @@ class _Bundle:
         self.store, root = fs.FileSystem.from_uri(folder)
         self.store.create_dir(root, recursive=True)
         self.name, self.path = name, f"{root}/{name}"
-        self.partial = f"{root}/_{name}.{TaskContext.get().taskAttemptId()}"
+        self.partial = f"{root}/_{name}"
         self.file = self.store.open_output_stream(self.partial, compression=None)
         self.frames: list[tuple[int, int]] = []
         self.at, self.buffer, self.records = 0, io.BytesIO(), []
@@ -161,8 +161,10 @@ def write_archives(
     Of pages with equal payloads of at least ``least_revisit_bytes``, that with the largest id is
     written in full and the others refer to it. A null payload is empty. Rows without an id are
     written in full, and so is each repeat of the row that the others refer to. The bundles are written when
-    the index is; save it before using it twice. A task that is run again replaces its bundles by equal ones.
+    the index is; save it before using it twice. Each attempt of a task writes bundles of its own, and the index names
+    those of the attempt that Spark kept.
     """
+    folder = arrow_uri(pages.sparkSession, folder)
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     text = F.coalesce(F.col(payload_col), F.lit(""))
     rows = pages.select(F.col(id_col).cast("bigint").alias("id"), F.col(url_col).alias("url"), text.alias("payload"))
@@ -172,12 +174,12 @@ def write_archives(
     marked = rows.withColumn("key", key).join(first, "key", "left").select("id", "url", "payload", F.when(revisit, F.col("response")).alias("refers_to"))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bundle, made = None, 0
+        task, bundle, made = TaskContext.get(), None, 0
         for batch in batches:
             index: list[tuple] = []
             for page, url, payload, refers_to in zip(*(c for c in batch.columns)):
                 if bundle is None:
-                    bundle, made = _Bundle(folder, f"{TaskContext.get().partitionId():06d}-{made:04d}.warc.zst"), made + 1
+                    bundle, made = _Bundle(folder, f"{task.partitionId():06d}-{task.taskAttemptId()}-{made:04d}.warc.zst"), made + 1
                 page = page.as_py()
                 index += bundle.add(page, _record(page, url.as_py(), payload.as_py().encode(), refers_to.as_py(), date))
                 if bundle.at >= BUNDLE_BYTES:
@@ -192,6 +194,7 @@ def write_archives(
 
 def read_archives(spark: SparkSession, folder: str, index: DataFrame) -> DataFrame:
     """The records of all bundles that ``index`` names, read frame by frame; columns of RECORD."""
+    folder = arrow_uri(spark, folder)
     bundles = index.select("bundle").distinct()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,6 +224,7 @@ def _records(data: bytes) -> Iterator[bytes]:
 
 def fetch_records(folder: str, index: DataFrame) -> DataFrame:
     """The records of some rows of the index, of which only the frames are read; columns of RECORD."""
+    folder = arrow_uri(index.sparkSession, folder)
 
     def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
