@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from credscore.functions.sqltext import quote
 from credscore.llm.storage import saved
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -148,7 +149,7 @@ def uncontaminated(
     least_share: float = 0.05,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``contamination`` doesn't find contaminated."""
-    whole = F.struct(*docs.columns).alias("row")
+    whole = F.struct(*[F.col(quote(c)) for c in docs.columns]).alias("row")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), whole)
     judged = _judged(texts, _items(benchmark, item_col, item_text_col), window, least_share)
     # saved, as a filter on top would have Spark split the text again for each compared window

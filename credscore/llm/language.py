@@ -8,7 +8,6 @@ by a temperature fitted to sampled texts that were kept from training.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,7 +21,6 @@ FEATURES = 1 << 15
 TRAINING_TEXTS = 2400
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: Characters whose n-grams are hashed at once.
 _PART = 1 << 20
 
@@ -129,7 +127,7 @@ def _sample(labelled: DataFrame, languages: dict[str, int], bound: int) -> list[
     share = F.lit(0.0)
     for language, texts in languages.items():
         share = F.when(F.col("lang") == language, bound / len(languages) / texts).otherwise(share)
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 50)) / (1 << 50)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +136,8 @@ def _sample(labelled: DataFrame, languages: dict[str, int], bound: int) -> list[
             own = [f[a].astype("<i4").tobytes() for f, a in zip(found, at)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([a.tobytes() for a in at]), pa.array(own), batch.column(2)], ["lang", "at", "counts", "kept"])
 
-    chosen = labelled.where(place < share).select("lang", "text", (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0).alias("kept"))
+    # a chosen text comes once, however many copies it has
+    chosen = labelled.where(place < share).select("lang", "text").distinct().select("lang", "text", (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0).alias("kept"))
     rows = chosen.mapInArrow(vectors, "lang string, at binary, counts binary, kept boolean").collect()
     rows.sort(key=lambda r: (r.lang, r.at, r.counts))
     return [(r.lang, np.frombuffer(r.at, "<i4"), np.frombuffer(r.counts, "<i4"), r.kept) for r in rows]
@@ -171,7 +170,7 @@ def _predicted(texts: pa.Array, model: Model | None) -> tuple[list[str], list[fl
     languages, scores = [], []
     for text in texts:
         text = text.as_py() or ""
-        if model is None or not _LETTER.search(text):
+        if model is None or not any(map(str.isalpha, text)):
             languages.append(UNDETERMINED)
             scores.append(0.0)
             continue
@@ -199,7 +198,9 @@ def predict(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_c
 
 
 def identified(docs: DataFrame, model: Model | None, text_col: str = "text", least: float = 0.3) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose language is determined with a probability of at least ``least``."""
+    """The rows of ``docs``, unchanged, whose language is determined with a probability of at least ``least``.
+
+    Rows with a null text, or a text without a letter, go."""
     at = docs.columns.index(text_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -148,7 +148,7 @@ def without_near_duplicates(
     Rows are told apart by numbers of their own, so that ids may repeat or be missing.
     """
     number = "row_number"
-    while number in docs.columns:
+    while number in map(str.lower, docs.columns):  # Spark doesn't tell names apart by case
         number += "_"
     # saved, so that a row keeps its number
     rows = saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
@@ -156,4 +156,4 @@ def without_near_duplicates(
     ids = rows.select(F.col(number).alias("id"), F.col(id_col).alias("doc"))
     first = F.min(F.struct(F.col("doc").isNull(), "doc", "id"))["id"].alias(number)
     kept = found.join(ids, "id").groupBy("component").agg(first).select(number)
-    return rows.join(kept, number, "left_semi").select(*docs.columns)
+    return rows.join(kept, number, "left_semi").drop(number)
