@@ -34,7 +34,7 @@ TRAINING_WINDOWS = 6000
 #: Characters of texts whose windows are tagged together.
 BLOCK = 4_000_000
 #: Windows tagged at once.
-WINDOWS = 1024
+WINDOWS = 512
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
