@@ -32,7 +32,7 @@ TRAINING_TEXTS = 400
 TRAINING_CHARS = 2000
 TRAINING_WINDOWS = 6000
 #: Characters of texts whose windows are tagged together.
-BLOCK = 4_000_000
+BLOCK = 2_000_000
 #: Windows tagged at once.
 WINDOWS = 512
 
@@ -289,9 +289,12 @@ def mask_personal_data(docs: DataFrame, model: char_tagger.Tagger, text_col: str
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = pa.RecordBatch.from_arrays([batch.column(at), batch.column(at)], ["id", "text"])
-            texts = [masked(t, s) if s else t for _, own in text_batches([column], BLOCK) for t, s in zip(own, find(own, model)[1])]
-            new = pa.array(texts, batch.column(at).type, mask=np.asarray(batch.column(at).is_null()))
-            yield batch.set_column(at, batch.schema.field(at), new)
+            column, begin = pa.RecordBatch.from_arrays([batch.column(at), batch.column(at)], ["id", "text"]), 0
+            for _, own in text_batches([column], BLOCK):
+                part = batch.slice(begin, len(own))
+                begin += len(own)
+                texts = [masked(t, s) if s else t for t, s in zip(own, find(own, model)[1])]
+                new = pa.array(texts, part.column(at).type, mask=np.asarray(part.column(at).is_null()))
+                yield part.set_column(at, part.schema.field(at), new)
 
     return docs.mapInArrow(replaced, docs.schema)

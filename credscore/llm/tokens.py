@@ -20,9 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Distinct pieces kept in memory. When there are more, the least frequent ones go.
-PIECES_KEPT = 300_000
+PIECES_KEPT = 450_000
 #: Characters of texts that are encoded together.
-CHARS = 1_000_000
+CHARS = 2_500_000
 #: New pieces that the tokenizer gets as one text.
 JOINED = 1000
 #: Characters of a long text that are cut into pieces at once.
