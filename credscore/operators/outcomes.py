@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from credscore.operators.rules import RuleSet
@@ -33,10 +34,11 @@ def cases(snapshots: DataFrame, micro: DataFrame, other: DataFrame, rules: RuleS
     status = F.lower("companystatus")
     active, liquid = (F.coalesce(status == s, F.lit(False)) for s in ("active", "liquidation"))
     states = distinct_snapshots(snapshots).groupBy(KEY, SNAPSHOT_DATE).agg(F.min(active).alias("active"), F.max(liquid).alias("failed"))
-    dates = snapshot_dates(snapshots)
-    started = states.where("active").withColumn("dates", dates).select(KEY, SNAPSHOT_DATE, following_date("dates").alias("later"), F.array_max("dates").alias("end"))
-    ended = states.select(KEY, F.col(SNAPSHOT_DATE).alias("later"), "failed")
-    known = started.join(ended, [KEY, "later"]).withColumn("last", F.col("later") == F.col("end")).drop("end")
+    states = states.withColumn("dates", snapshot_dates(snapshots))
+    # a company has a row for each snapshot at most
+    following = F.lead(F.struct(F.col(SNAPSHOT_DATE).alias("later"), "failed")).over(W.partitionBy(KEY).orderBy(SNAPSHOT_DATE))
+    known = states.select(KEY, SNAPSHOT_DATE, "active", following.alias("next"), following_date("dates").alias("due"), F.array_max("dates").alias("end"))
+    known = known.where("active AND next.later = due").select(KEY, SNAPSHOT_DATE, "next.later", "next.failed", (F.col("next.later") == F.col("end")).alias("last"))
     return known.join(rule_points(snapshots, micro, other, rules), [KEY, SNAPSHOT_DATE])
 
 
