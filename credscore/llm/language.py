@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from credscore.llm.memory import thrifty
+
 FEATURES = 1 << 15
 #: Labelled texts from which the weights are learned, over all languages.
 TRAINING_TEXTS = 2400
@@ -105,6 +107,7 @@ def calibrated(scores: np.ndarray, labels: np.ndarray) -> float:
 def _document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
     """How many texts there are, and how many hold each feature."""
 
+    @thrifty
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, rows = np.zeros(FEATURES + 1, dtype=np.int64), 0
         for batch in batches:
@@ -129,6 +132,7 @@ def _sample(labelled: DataFrame, languages: dict[str, int], bound: int) -> list[
         share = F.when(F.col("lang") == language, bound / len(languages) / texts).otherwise(share)
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 50)) / (1 << 50)
 
+    @thrifty
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [counts(t.as_py()) for t in batch.column(1)]
@@ -187,6 +191,7 @@ def predict(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_c
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @thrifty
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages, scores = _predicted(batch.column(1), shared.value)
@@ -204,6 +209,7 @@ def identified(docs: DataFrame, model: Model | None, text_col: str = "text", lea
     at = docs.columns.index(text_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @thrifty
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages, scores = _predicted(batch.column(at), shared.value)

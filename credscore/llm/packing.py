@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from credscore.llm.memory import thrifty
 from credscore.llm.storage import saved
 from credscore.llm.token_files import crc32_of
 from credscore.llm.tokens import encoder
@@ -95,6 +96,7 @@ def pack(
     merged at the end. Repeated documents are packed as often as they occur.
     """
 
+    @thrifty
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], dtype=np.int32)
 
@@ -121,6 +123,7 @@ def _merged(pieces: DataFrame, length: int) -> DataFrame:
     before = F.sum("used").over(W.orderBy("sequence_id").rowsBetween(W.unboundedPreceding, -1))
     windows = windows.select("sequence_id", F.coalesce(before, F.lit(0)).alias("before"))
 
+    @thrifty
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts() -> Iterator[tuple[int, int, bool, list[Piece]]]:
             for batch in batches:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credscore.llm import char_tagger
+from credscore.llm.memory import thrifty
 from credscore.llm.spans import SPANS, Span, in_order, span_batch, text_batches
 
 KINDS = ("email", "ip", "card", "phone")
@@ -264,6 +265,7 @@ def find_personal_data(docs: DataFrame, model: char_tagger.Tagger, id_col: str =
     A null text is empty. Repeated documents each get their row.
     """
 
+    @thrifty
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_batches(batches, BLOCK):
             plain, spans = find(texts, model)
@@ -287,6 +289,7 @@ def mask_personal_data(docs: DataFrame, model: char_tagger.Tagger, text_col: str
     """``docs`` with masked texts; null texts and all other columns stay as they are."""
     at = docs.columns.index(text_col)
 
+    @thrifty
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column, begin = pa.RecordBatch.from_arrays([batch.column(at), batch.column(at)], ["id", "text"]), 0

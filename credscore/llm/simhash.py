@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credscore.llm.links import components, forest_links
+from credscore.llm.memory import thrifty
 from credscore.llm.storage import saved
 
 BITS = 64
@@ -55,6 +56,7 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 3) -> DataFrame:
     """Per document its id as ``id`` and its fingerprint as a signed ``value``."""
 
+    @thrifty
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), dtype="<u8", count=batch.num_rows)
