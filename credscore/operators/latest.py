@@ -52,9 +52,11 @@ def latest_period_end(filings: DataFrame, key: str = FILER_KEY) -> DataFrame:
 
 
 def latest_period_rows(filings: DataFrame, key: str = FILER_KEY) -> DataFrame:
-    """Every filing on its filer's latest period end, ties kept (repeated copies too).
+    """The distinct rows of ``filings`` on their filer's latest period end, ties kept.
 
-    A semi join on (key, enddate): the hot filer's history is spread over its period ends, and
-    Spark broadcasts the per-key maxima at run time when they are small.
+    A semi join on (key, enddate): the hot filer's history is spread over its period ends. Each part of the
+    per-key maxima is held in memory while the filings pass by it, so that these wide rows are neither sorted nor spilled. Copies go
+    last, when few rows are left; the join has brought them together, so that every filing is shuffled once.
     """
-    return dated(filings, key).join(latest_period_end(filings, key), [key, PERIOD_END], "left_semi")
+    ends = latest_period_end(filings, key).hint("shuffle_hash")
+    return dated(filings, key).join(ends, [key, PERIOD_END], "left_semi").distinct()

@@ -59,3 +59,15 @@ def test_latest_pick_combines_before_its_shuffle(spark, data_root):
     lines = [line for line in plan.splitlines() if "Exchange hashpartitioning(registrationnumber" in line or "partial_max" in line]
     exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
     assert any("partial_max" in line for line in lines[exchange + 1:]), plan
+
+
+def test_tied_filings_are_shuffled_once(spark, data_root):
+    from credscore.plans.filings import latest_micro_filing_ties
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of full size
+    try:
+        plan = plan_of(latest_micro_filing_ties(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 3, plan  # the filings, and two for the latest period ends
