@@ -45,8 +45,7 @@ def build_profile(register: DataFrame, micro: DataFrame, other: DataFrame) -> Da
 
 def tied_amounts(filings: DataFrame, amounts: tuple[str, ...]) -> DataFrame:
     """Distinct amount texts among each filer's filings on its latest period end."""
-    # copies go first, so that the join isn't bound to keep a filer's rows together
-    return latest_period_rows(filings.select(FILER_KEY, PERIOD_END, *amounts).distinct())
+    return latest_period_rows(filings.select(FILER_KEY, PERIOD_END, *amounts))
 
 
 def build_profile_parity(register: DataFrame, micro: DataFrame, other: DataFrame) -> DataFrame:
