@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from credscore.session import checkpoint_root
+
 _DAY = "_day"
 _TOTAL = {"max": F.max, "min": F.min, "sum": F.sum}
 _BOTH = {"max": F.greatest, "min": F.least, "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))}
@@ -19,10 +21,12 @@ def over_earlier(rows: DataFrame, key: str, at: str, values: Mapping[str, tuple[
     With ``later``, over its later rows instead. ``at`` is a timestamp that no two rows of a key share. Each day is
     first reduced to one row, those are added up over the days, and only rows of one day are then compared
     with each other. So a key with most of all rows is spread over as many tasks as it has days.
+    ``rows`` are computed at once and kept as a checkpoint, as both steps read them.
     """
     order = F.desc if later else F.asc
     # a day's bounds don't matter, as long as they are the same for all rows
-    rows = rows.withColumn(_DAY, F.to_date(at))
+    checkpoint_root(rows.sparkSession)
+    rows = rows.withColumn(_DAY, F.to_date(at)).checkpoint()
     days = rows.groupBy(key, _DAY).agg(*[_TOTAL[how](value).alias(name) for name, (value, how) in values.items()])
     before = W.rowsBetween(W.unboundedPreceding, -1)
     past = before.partitionBy(key).orderBy(order(_DAY))
