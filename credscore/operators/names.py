@@ -2,30 +2,33 @@
 
 Two names match if one becomes the other by at most one edit for each ten characters. A name of n characters is cut
 into one more segment than it may have edits, so one segment at least survives in any match, moved by no more places
-than there are edits. Names are compared where such a segment agrees. Long names would have very many shifted segments.
-They are compared where one of ``MIN_HASHES`` min-hashes over their groups of five characters agrees, which fewer than
-one in a thousand matches with edits spread evenly lack.
+than there are edits. Names are paired where such a segment agrees, and compared if their letters can match at all.
+Long names would have very many shifted segments. They are paired where one of ``PAIRING`` min-hashes over their groups of
+five characters agrees, and compared if at least ``ALIKE`` of all ``MIN_HASHES`` do. Matches share three in ten groups or
+more, so that fewer than one in a thousand is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from credscore.llm.storage import shuffle_partitions
 from credscore.schemas import KEY
 
 #: Characters for each allowed edit.
 CHARS_PER_EDIT = 10
-#: Names up to ``SEGMENTED`` characters are compared by segments, names of ``HASHED`` and more by min-hashes. The two overlap
-#: by more than two matching names can differ in length, so that every pair shares a way.
+#: Names up to ``SEGMENTED`` characters are paired by segments, longer ones by min-hashes.
 SEGMENTED = 66
-HASHED = 54
-MIN_HASHES = 16
+MIN_HASHES = 256
+PAIRING = 24
+ALIKE = 48
 GRAM = 5
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, MIN_HASHES), dtype=np.uint64) | np.uint64(1)
@@ -63,47 +66,93 @@ def sought_segments(name: str) -> set[str]:
     return found
 
 
-def min_hashes(name: str) -> set[str]:
-    grams = np.fromiter((xxhash.xxh64_intdigest(name[i : i + GRAM]) for i in range(len(name) - GRAM + 1)), dtype=np.uint64)
-    mixed = grams[:, None] * _SEEDS[0] + _SEEDS[1]
-    return {f"{i}:{h}" for i, h in enumerate((mixed ^ mixed >> np.uint64(29)).min(axis=0).tolist())}
+def letter_bits(name: str) -> int:
+    """Bits for the letters that a name holds an odd number of times. One edit changes two of them at most."""
+    bits = 0
+    for code in map(ord, name):
+        bits ^= 1 << code % 63
+    return bits
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def min_hashes(name: str) -> np.ndarray:
+    """Min-hashes over a name's groups of characters, of which repeated ones count as often as they occur."""
+    seen, grams = Counter(), []
+    for i in range(len(name) - GRAM + 1):
+        gram = name[i : i + GRAM]
+        grams.append(xxhash.xxh64_intdigest(gram, seed=seen[gram]))
+        seen[gram] += 1
+    lowest = np.full(MIN_HASHES, np.iinfo(np.uint64).max)
+    for part in np.array_split(np.array(grams, dtype=np.uint64), len(grams) // 4096 + 1):
+        mixed = part[:, None] * _SEEDS[0] + _SEEDS[1]
+        lowest = np.minimum(lowest, (mixed ^ mixed >> np.uint64(29)).min(axis=0))
+    return lowest.view(np.int64)
+
+
+def _segments(segments: Callable[[str], set[str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch["core"].to_pylist()
+            keys = pa.array([list(segments(n)) for n in names], pa.list_(pa.string()))
+            bits = pa.array([letter_bits(n) for n in names], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["town"], batch["core"], bits, keys], ["town", "core", "bits", "keys"])
+
+    return keyed
+
+
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names = batch["core"].to_pylist()
-        hashed = [min_hashes(n) if len(n) >= HASHED else set() for n in names]
-        own = [list(h | own_segments(n)) if len(n) <= SEGMENTED else list(h) for n, h in zip(names, hashed)]
-        sought = [list(h | sought_segments(n)) if len(n) <= SEGMENTED else list(h) for n, h in zip(names, hashed)]
-        lists = [pa.array(x, pa.list_(pa.string())) for x in (own, sought)]
-        yield pa.RecordBatch.from_arrays([batch["town"], batch["core"], *lists], ["town", "core", "own", "sought"])
+        hashes = pa.array([min_hashes(n) for n in batch["core"].to_pylist()], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch["town"], batch["core"], hashes], ["town", "core", "hashes"])
+
+
+def _matching(core: DataFrame, other: DataFrame, likely: Column) -> DataFrame:
+    """(town, core, other, edits) for matches that share a key and meet ``likely``, the shorter name as ``core``."""
+    other = other.select("key", "town", *(F.col(c).alias(f"other_{c}") for c in other.columns if c not in ("key", "town")))
+    pairs = core.join(other.withColumnRenamed("other_core", "other"), ["key", "town"])
+    allowed = F.floor(F.length("other") / CHARS_PER_EDIT).cast("int")
+    likely = (F.length("other") - F.length("core")).between(0, allowed) & (F.col("core") != F.col("other")) & likely
+    # counting edits is slow; as a condition of its own, it could be evaluated before the others
+    edits = F.when(likely, F.call_function("levenshtein", F.col("core"), F.col("other"), allowed))
+    return pairs.select("town", "core", "other", edits.alias("edits")).where("edits > 0")
+
+
+def _short_matches(names: DataFrame) -> DataFrame:
+    names = names.where(F.length("core").between(CHARS_PER_EDIT - 1, SEGMENTED))
+    schema = "town string, core string, bits long, keys array<string>"
+    keyed = (names.mapInArrow(_segments(segments), schema) for segments in (own_segments, sought_segments))
+    own, sought = (k.withColumn("key", F.explode("keys")).select("town", "core", "bits", F.xxhash64("key").alias("key")) for k in keyed)
+    differing = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
+    return _matching(own, sought, differing <= 2 * F.floor(F.length("other") / CHARS_PER_EDIT))
+
+
+def _long_matches(names: DataFrame) -> DataFrame:
+    names = names.where(F.length("core") >= SEGMENTED - SEGMENTED // CHARS_PER_EDIT)
+    # long names are few bytes for much work, so that Spark would put them into too few tasks
+    names = names.repartition(shuffle_partitions(names.sparkSession), "core")
+    names = names.mapInArrow(_hashes, "town string, core string, hashes array<long>")
+    side = names.select("town", "core", "hashes", F.explode(F.slice("hashes", 1, PAIRING)).alias("key"))
+    shared = F.array_intersect("hashes", "other_hashes")
+    first = F.get(shared, F.lit(0)) == F.col("key")  # pairs often share several keys
+    return _matching(side, side, (F.length("other") > SEGMENTED) & (F.size(shared) >= ALIKE) & first)
 
 
 def similar_names(names: DataFrame) -> DataFrame:
     """(town, core, other, edits) for distinct ``names`` (town, core) that match; ``core`` is never longer than ``other``."""
-    keyed = names.mapInArrow(_keys, "town string, core string, own array<string>, sought array<string>")
-    side = lambda keys, name: keyed.select("town", F.explode(keys).alias("key"), F.col("core").alias(name)).select(
-        F.xxhash64("town", "key").alias("key"), F.col("town").alias(f"{name}_town"), name
-    )
-    pairs = side("own", "core").join(side("sought", "other"), "key").where("core_town = other_town AND core <> other")
-    allowed = F.floor(F.length("other") / CHARS_PER_EDIT)
-    close = (F.length("core") <= F.length("other")) & (F.length("other") - F.length("core") <= allowed)
-    pairs = pairs.where(close).groupBy(F.col("core_town").alias("town"), "core", "other").agg(F.count("*").alias("keys"))
-    # names often share several keys; this condition keeps Spark from counting edits for each of them
-    edits = F.when(F.col("keys") > 0, F.levenshtein("core", "other"))
-    return pairs.select("town", "core", "other", edits.alias("edits")).where(F.col("edits") <= allowed)
+    return _short_matches(names).unionByName(_long_matches(names)).distinct()
 
 
 def same_firms(register: DataFrame, name_col: str = "companyname", town_col: str = "regaddress_posttown") -> DataFrame:
     """(companynumber, other_companynumber, edits): registered numbers whose rows have matching names in one town."""
     rows = register.select(KEY, core_name(name_col).alias("core"), F.trim(F.upper(town_col)).alias("town"))
-    rows = rows.where("core <> '' AND town <> ''").distinct()
-    names = rows.select("town", "core").distinct()
-    similar = similar_names(names)
-    one, two = rows.alias("one"), rows.select(F.col(KEY).alias("number"), F.col("core").alias("other"), "town").alias("two")
-    equal = one.join(two, (F.col("one.town") == F.col("two.town")) & (F.col("core") == F.col("other")) & (F.col(KEY) < F.col("number")))
-    equal = equal.select(KEY, "number", F.lit(0).alias("edits"))
-    close = similar.join(rows, ["town", "core"]).join(two, ["town", "other"]).where(F.col(KEY) != F.col("number"))
+    rows = rows.where(f"core <> '' AND town <> '' AND {KEY} IS NOT NULL").distinct()
+    similar = similar_names(rows.select("town", "core").distinct())
+    rows = rows.withColumn("several", F.count("*").over(Window.partitionBy(KEY)) > 1)
+    two = rows.select(F.col(KEY).alias("number"), F.col("core").alias("other"), "town", F.col("several").alias("other_several"))
+    equal = rows.join(two.withColumnRenamed("other", "core"), ["core", "town"]).where(F.col(KEY) < F.col("number"))
+    close = similar.join(rows, ["core", "town"]).join(two, ["other", "town"]).where(F.col(KEY) != F.col("number"))
     close = close.select(F.least(KEY, "number").alias(KEY), F.greatest(KEY, "number").alias("number"), "edits")
-    found = equal.unionByName(close).groupBy(KEY, "number").agg(F.min("edits").alias("edits"))
+    # most pairs are of equal names and of numbers with one row each, which no other rows can pair again
+    again = F.col("several") | F.col("other_several")
+    once, repeated = (equal.where(c).select(KEY, "number", F.lit(0).alias("edits")) for c in (~again, again))
+    found = once.unionByName(repeated.unionByName(close).groupBy(KEY, "number").agg(F.min("edits").alias("edits")))
     return found.withColumnRenamed("number", "other_companynumber")

@@ -50,6 +50,17 @@ def test_no_short_match_is_missed(spark):
     assert found == expected
 
 
+def test_long_names_that_repeat_themselves(spark):
+    """Made-up names of few different words, whose many edits leave few of the different groups of characters alike."""
+    made = random.Random(5)
+    names = [f"{word} " * 60 for word in ("FENWICK", "YARLEY", "TONMERE", "ASHBROOK", "QUINDUN", "ROSKEL")]
+    # every tenth character is replaced by one that depends on the place
+    changed = ["".join(chr(0x4E00 + made.randrange(9999)) if i % 10 == 9 else c for i, c in enumerate(n)) for n in names]
+    rows = [("LEEDS", n) for n in names + changed]
+    found = {tuple(r)[1:] for r in similar_names(spark.createDataFrame(rows, "town string, core string")).collect()}
+    assert found == {pair for a, b in zip(names, changed) for pair in ((a, b, len(a) // 10), (b, a, len(a) // 10))}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_pairs_of_the_register(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
