@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from credscore.operators.rules import RuleSet
-from credscore.operators.snapshots import distinct_snapshots, following_date, rule_points, snapshot_dates
+from credscore.operators.rules import RuleSet, ValueRule
+from credscore.operators.scoring import total_sql
+from credscore.operators.snapshots import following_date, rule_points, snapshot_dates
 from credscore.schemas import KEY, SNAPSHOT_DATE
 from credscore.session import checkpoint_root
 
@@ -27,19 +28,24 @@ DOUBLE_ODDS = 20
 PRIOR_CASES = 20
 #: Rule whose points follow from the status itself, which is the same in all cases.
 STATUS = "status"
+#: A company's register rows that aren't active, and those in liquidation, counted as if each were worth a point.
+NOT_ACTIVE = ValueRule("rows_not_active", "companystatus", ((("active",), 0),), other=1, missing=1)
+IN_LIQUIDATION = ValueRule("rows_in_liquidation", "companystatus", ((("liquidation",), 1),), other=0, missing=0)
 
 
 def cases(snapshots: DataFrame, micro: DataFrame, other: DataFrame, rules: RuleSet) -> DataFrame:
     """A row for each case: its company, dates, whether it ``failed``, whether it is ``last``, each rule's points and ``points``."""
-    status = F.lower("companystatus")
-    active, liquid = (F.coalesce(status == s, F.lit(False)) for s in ("active", "liquidation"))
-    states = distinct_snapshots(snapshots).groupBy(KEY, SNAPSHOT_DATE).agg(F.min(active).alias("active"), F.max(liquid).alias("failed"))
-    states = states.withColumn("dates", snapshot_dates(snapshots))
+    counted = RuleSet((*rules.attributes, NOT_ACTIVE, IN_LIQUIDATION), rules.financial)
+    rated = rule_points(snapshots, micro, other, counted).where(F.col(KEY).isNotNull()).withColumn("dates", snapshot_dates(snapshots))
     # a company has a row for each snapshot at most
-    following = F.lead(F.struct(F.col(SNAPSHOT_DATE).alias("later"), "failed")).over(W.partitionBy(KEY).orderBy(SNAPSHOT_DATE))
-    known = states.select(KEY, SNAPSHOT_DATE, "active", following.alias("next"), following_date("dates").alias("due"), F.array_max("dates").alias("end"))
-    known = known.where("active AND next.later = due").select(KEY, SNAPSHOT_DATE, "next.later", "next.failed", (F.col("next.later") == F.col("end")).alias("last"))
-    return known.join(rule_points(snapshots, micro, other, rules), [KEY, SNAPSHOT_DATE])
+    state = F.struct(F.col(SNAPSHOT_DATE).alias("later"), (F.col(IN_LIQUIDATION.name) > 0).alias("failed"))
+    following = F.lead(state).over(W.partitionBy(KEY).orderBy(SNAPSHOT_DATE))
+    known = rated.withColumns({"next": following, "due": following_date("dates"), "last_date": F.array_max("dates")})
+    known = known.where((F.col(NOT_ACTIVE.name) == 0) & (F.col("next.later") == F.col("due")))
+    return known.select(
+        KEY, SNAPSHOT_DATE, "next.later", "next.failed", (F.col("due") == F.col("last_date")).alias("last"),
+        "profile_rows", *rules.names, F.expr(total_sql(rules.names)).alias("points"),
+    )
 
 
 def failure_by_points(found: DataFrame) -> DataFrame:

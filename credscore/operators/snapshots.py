@@ -68,20 +68,19 @@ def rule_points(snapshots: DataFrame, micro: DataFrame, other: DataFrame, rules:
     """Per company and snapshot, the points of every rule when the snapshot came into force, and their sum ``points``.
 
     Each filing counts from the first snapshot after its receipt. A company's filings are reduced to one for each
-    snapshot before the shuffle, and those are compared in order of the snapshots."""
+    snapshot and table, and go through the snapshots in order together with its register rows."""
     rows = snapshot_points(snapshots, rules).drop("points", "financial_points", "trend_points", "sign_points", "attribute_points")
     dates = snapshot_dates(snapshots)
     for table, filings in ((MICRO_TABLE, micro), (OTHER_TABLE, other)):
-        own = rules.financial_from(table)
-        filing = F.struct(PERIOD_END, FILING_ID, *[r.expression().alias(r.name) for r in own])
+        filing = F.struct(PERIOD_END, FILING_ID, *[r.expression().alias(r.name) for r in rules.financial_from(table)])
         since = F.get(F.filter("dates", lambda d: start_of(d) >= F.col(RECEIVED_AT)), F.lit(0))
         arrived = dated(filings).withColumn("dates", dates).select(F.col(FILER_KEY).alias(KEY), since.alias(SNAPSHOT_DATE), filing.alias("filing"))
-        arrived = arrived.where(F.col(SNAPSHOT_DATE).isNotNull()).groupBy(KEY, SNAPSHOT_DATE).agg(F.max("filing").alias("filing"))
-        latest = F.max("filing").over(W.partitionBy(KEY).orderBy(SNAPSHOT_DATE))  # a row for each snapshot at most
-        held = rows.join(arrived, [KEY, SNAPSHOT_DATE], "full").withColumn("filing", latest).where("profile_rows IS NOT NULL")
-        points = {r.name: F.col("profile_rows") * F.coalesce(F.col("filing")[r.name], F.lit(r.flat)) for r in own}
-        rows = held.withColumns(points).drop("filing")
-    return rows.withColumn("points", F.expr(total_sql(rules.names)))
+        arrived = arrived.where(F.col(SNAPSHOT_DATE).isNotNull()).groupBy(KEY, SNAPSHOT_DATE).agg(F.max("filing").alias(table))
+        rows = rows.unionByName(arrived, allowMissingColumns=True)
+    so_far = W.partitionBy(KEY).orderBy(SNAPSHOT_DATE).rangeBetween(W.unboundedPreceding, W.currentRow)  # with all rows of the same snapshot
+    held = rows.withColumns({t: F.max(t).over(so_far) for t in (MICRO_TABLE, OTHER_TABLE)}).where("profile_rows IS NOT NULL")
+    points = {r.name: F.col("profile_rows") * F.coalesce(F.col(r.source)[r.name], F.lit(r.flat)) for r in rules.financial}
+    return held.withColumns(points).drop(MICRO_TABLE, OTHER_TABLE).withColumn("points", F.expr(total_sql(rules.names)))
 
 
 def rating_periods(snapshots: DataFrame, micro: DataFrame, other: DataFrame, rules: RuleSet) -> DataFrame:

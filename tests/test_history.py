@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from credscore.operators.drift import QUANTILES, add_summaries, spread
+from credscore.operators.outcomes import cases
 from credscore.plans.history import failure_probability, learned_rule_points, rating_drift, rating_history
 from credscore.plans.rating import rating
 from credscore.presets import STANDARD
-from credscore.schemas import MICRO_TABLE, OTHER_TABLE, REGISTER_COLUMNS, SNAPSHOTS_TABLE
+from credscore.schemas import MICRO_SCHEMA, MICRO_TABLE, OTHER_SCHEMA, OTHER_TABLE, REGISTER_COLUMNS, SNAPSHOTS_SCHEMA, SNAPSHOTS_TABLE
 from credscore.sources.tables import Inputs, read_table
 
 from fixtures import as_dict
@@ -87,9 +89,33 @@ def test_failure_probability(spark, data_root, scale):
     assert [r[3] for r in found] == pytest.approx(fit)
 
 
-def test_learned_points_tell_failures_apart(spark, data_root):
-    from credscore.operators.outcomes import cases
+def made_up_cases(spark):
+    """Cases of companies made up for the test."""
+    row = lambda number, year, status, name="A": (number, name, "uk", "Partnership", status, "01/01/2000", "FULL", "62012", "LEEDS", dt.date(year, 1, 1))
+    register = [
+        row("1", 2023, "Active"), row("1", 2023, "Active"), row("1", 2024, "ACTIVE"), row("1", 2025, "Liquidation"),
+        row("2", 2023, "Active"), row("2", 2025, "Active"),  # missing from the snapshot between
+        row("3", 2023, "Active"), row("3", 2023, None, "B"), row("3", 2024, "Active"), row("3", 2025, "Active"), row("3", 2025, "Liquidation", "B"),
+        row("4", 2023, "Active "), row("4", 2024, None), row("4", 2025, "Active"), row(None, 2023, "Active"), row(None, 2024, "Active"),
+    ]
+    received, late = dt.datetime(2023, 12, 31), dt.datetime(2024, 1, 1, 0, 0, 1)
+    micro = [(i, number, end, at, *["2", "1"] * 9) for i, (number, end, at) in enumerate([("1", dt.date(2022, 12, 31), received), ("1", None, received), (None, dt.date(2023, 6, 30), received)])]
+    other = [(i, "1", dt.date(2023, 6, 30), at, *[amount] * 7) for i, (at, amount) in enumerate([(received, "-1"), (received, "1"), (late, "-1")])]
+    tables = ((register, SNAPSHOTS_SCHEMA), (micro, MICRO_SCHEMA), (other, OTHER_SCHEMA))
+    return cases(*[spark.createDataFrame(rows, schema) for rows, schema in tables], STANDARD)
+
+
+def test_cases_with_gaps_copies_and_missing_values(spark):
+    found = {(r.companynumber, r.snapshot_date.year): (r.failed, r.last, r.trend_currentassets, r.sign_equity) for r in made_up_cases(spark).collect()}
+    assert found == {("1", 2023): (False, False, 0, 0), ("1", 2024): (True, True, 5, 5), ("3", 2024): (True, True, 0, 0)}
 
+
+def test_cases_bring_a_company_together_once(spark):
+    plan = made_up_cases(spark)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(companynumber#\w+, \d+\)", plan)) == 1, plan
+
+
+def test_learned_points_tell_failures_apart(spark, data_root):
     folder = f"{data_root}/sf0.1"
     learned = learned_rule_points(spark, folder).collect()
     tables = [read_table(spark, folder, t) for t in (SNAPSHOTS_TABLE, MICRO_TABLE, OTHER_TABLE)]
