rule_set_rating: sort filings with their points alone

Symptom: rule_set_rating spilled to disk on larger tables.
Evidence: A task that picks the latest filings held up to 289 MB at once over 0.10 GB of input. Picking sorts the filings, and each was sorted together with a map of all its amounts and a copy of the whole rule set, since its points were only worked out after the sort.
Fix: Each filing is scored before the sort, which then gets its filer, period end, id and points.
Effect: at 1 GB of input CPU 1270 -> 1294 s, shuffle 0.95 -> 0.95 GB, spill 1.99 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 71 -> 72 s, peak JVM execution memory of a task 889 -> 186 MB; at 6 GB of input CPU 6103 -> 5983 s, shuffle 5.79 -> 5.79 GB, spill 14.06 -> 0.00 GB, read 5.76 -> 5.76 GB, longest task 113 -> 110 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 1254 -> 1248 s, shuffle 0.94 -> 0.94 GB, spill 1.99 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 71 -> 75 s, peak JVM execution memory of a task 889 -> 186 MB.

@@ -16,7 +16,7 @@ from credscore.functions.sqltext import quote
 from credscore.operators.latest import latest_per_key
 from credscore.operators.profile import distinct_register, keyed
 from credscore.operators.rules import RuleError
-from credscore.schemas import AMOUNT_COLUMNS, KEY, MICRO_TABLE, OTHER_TABLE
+from credscore.schemas import AMOUNT_COLUMNS, FILER_KEY, FILING_ID, KEY, MICRO_TABLE, OTHER_TABLE, PERIOD_END
 from credscore.sources.tables import Inputs
 
 #: What a rule compares.
@@ -61,7 +61,9 @@ def filing_totals(filings: DataFrame, rules: DataFrame, table: str) -> DataFrame
         return total + F.when(outcome > 0, rule["points_up"]).when(outcome < 0, rule["points_down"]).otherwise(rule["points_flat"])
 
     points = F.aggregate("rules", F.lit(0).cast("bigint"), added).alias("points")
-    return latest_per_key(filings.withColumns({"amounts": _amounts(table), "rules": weights}), [points])
+    # the pick sorts filings: it gets their points alone, not all amounts and rules
+    scored = filings.withColumns({"amounts": _amounts(table), "rules": weights}).select(FILER_KEY, PERIOD_END, FILING_ID, points)
+    return latest_per_key(scored, ["points"])
 
 
 def unfiled_total(rules: DataFrame, table: str) -> Column:

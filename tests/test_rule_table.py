@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from credscore.operators.rule_table import points_per_rule
+from credscore.operators.rule_table import filing_totals, points_per_rule
 from credscore.operators.rules import RuleError, SignRule, TrendRule
 from credscore.plans.rating import AS_OF, rate_by_table, rating
 from credscore.presets import STANDARD
-from credscore.schemas import METRIC_RULES_SCHEMA
+from credscore.schemas import METRIC_RULES_SCHEMA, MICRO_TABLE, OTHER_TABLE
 from credscore.sources.tables import Inputs, read_metric_rules
 
-from fixtures import as_dict
+from fixtures import GOLDEN_AS_OF, GOLDEN_STANDARD, as_dict, golden_inputs
 
 
 def rule_row(number: int, rule: TrendRule | SignRule) -> tuple:
@@ -31,6 +31,20 @@ def test_the_standard_rules_as_rows_give_the_standard_rating(spark, inputs):
     assert as_dict(rate_by_table(inputs, held, AS_OF)) == as_dict(rating(inputs, STANDARD, AS_OF))
 
 
+def test_undated_and_tied_filings_count_as_in_the_standard_rating(spark):
+    held = spark.createDataFrame([rule_row(i, r) for i, r in enumerate(STANDARD.financial)], METRIC_RULES_SCHEMA)
+    assert as_dict(rate_by_table(golden_inputs(spark), held, GOLDEN_AS_OF)) == GOLDEN_STANDARD
+
+
+@pytest.mark.parametrize("table", [MICRO_TABLE, OTHER_TABLE])
+def test_filings_are_scored_before_they_are_sorted(spark, data_root, inputs, table):
+    filings = inputs.micro if table == MICRO_TABLE else inputs.other
+    totals = filing_totals(filings, read_metric_rules(spark, f"{data_root}/odd"), table)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    picks = [line for line in plan.splitlines() if "partial_max(struct(" in line]
+    assert picks and not any("lambda" in line or "amounts" in line for line in picks), plan
+
+
 def test_without_rules_only_attributes_count(spark, inputs):
     none = spark.createDataFrame([], METRIC_RULES_SCHEMA)
     assert as_dict(rate_by_table(inputs, none, AS_OF)) == as_dict(rating(inputs, STANDARD.with_financial(()), AS_OF))
